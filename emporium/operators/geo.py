@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import haversine_km
-from emporium.operators.matching import delivered_orders
+from emporium.operators.matching import MATCHING_TABLE_SQL, delivered_orders
 from emporium.sources.catalog import Catalog
 
 GEO_VALUE_COLUMNS = ["geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state"]
@@ -157,3 +157,50 @@ def geo_item_distance(cat: Catalog) -> DataFrame:
             ),
         )
     )
+
+
+# Reference SQL (DuckDB, over the tables as views of their names).
+
+GEO_FIRST_POINT_SQL = """
+SELECT geolocation_zip_code_prefix,
+  arg_min(geolocation_lat, source_order) FILTER (WHERE geolocation_lat IS NOT NULL) AS geolocation_lat,
+  arg_min(geolocation_lng, source_order) FILTER (WHERE geolocation_lng IS NOT NULL) AS geolocation_lng,
+  arg_min(geolocation_city, source_order) FILTER (WHERE geolocation_city IS NOT NULL) AS geolocation_city,
+  arg_min(geolocation_state, source_order) FILTER (WHERE geolocation_state IS NOT NULL) AS geolocation_state
+FROM geo_points
+GROUP BY geolocation_zip_code_prefix
+"""
+
+GEO_LOCATE_PARTIES_SQL = f"""
+WITH g AS ({GEO_FIRST_POINT_SQL})
+SELECT 'seller' AS role, s.seller_id AS party_id, s.seller_zip_code_prefix AS zip_code_prefix,
+  s.seller_city AS city, s.seller_state AS state, g.geolocation_lat, g.geolocation_lng
+FROM sellers s LEFT JOIN g ON g.geolocation_zip_code_prefix = s.seller_zip_code_prefix
+UNION ALL
+SELECT 'customer', c.customer_id, c.customer_zip_code_prefix, c.customer_city, c.customer_state,
+  g.geolocation_lat, g.geolocation_lng
+FROM shoppers c LEFT JOIN g ON g.geolocation_zip_code_prefix = c.customer_zip_code_prefix
+"""
+
+GEO_ITEM_DISTANCE_SQL = f"""
+WITH m AS ({MATCHING_TABLE_SQL}),
+p AS ({GEO_LOCATE_PARTIES_SQL}),
+j AS (
+  SELECT m.order_id, m.customer_id, m.customer_unique_id, m.product_id, m.seller_id,
+    s.geolocation_lat AS seller_lat, s.geolocation_lng AS seller_lng,
+    c.geolocation_lat AS customer_lat, c.geolocation_lng AS customer_lng
+  FROM m
+  JOIN p s ON s.role = 'seller' AND s.party_id = m.seller_id
+  JOIN p c ON c.role = 'customer' AND c.party_id = m.customer_id
+  WHERE m.customer_unique_id IS NOT NULL
+    AND s.zip_code_prefix IS NOT NULL AND s.city IS NOT NULL AND s.state IS NOT NULL
+    AND s.geolocation_lat IS NOT NULL AND s.geolocation_lng IS NOT NULL
+    AND c.zip_code_prefix IS NOT NULL AND c.city IS NOT NULL AND c.state IS NOT NULL
+    AND c.geolocation_lat IS NOT NULL AND c.geolocation_lng IS NOT NULL
+)
+SELECT *, 2 * 6371 * asin(sqrt(least(1.0,
+    pow(sin(radians(customer_lat - seller_lat) / 2), 2)
+    + cos(radians(seller_lat)) * cos(radians(customer_lat)) * pow(sin(radians(customer_lng - seller_lng) / 2), 2)
+  ))) AS distance_seller_customer
+FROM j
+"""

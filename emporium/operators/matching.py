@@ -63,3 +63,28 @@ def matching_table_all_sellers(cat: Catalog) -> DataFrame:
         .join(with_products, F.col("seller_id") == F.col("item_seller_id"), "left")
         .select(*BRIDGE_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB, over the tables as views of their names).
+
+MATCHING_TABLE_SQL = """
+SELECT o.customer_id, s.customer_unique_id, o.order_id, i.product_id, i.seller_id
+FROM shop_orders o
+LEFT JOIN shoppers s ON s.customer_id = o.customer_id
+LEFT JOIN order_items i ON i.order_id = o.order_id
+JOIN products p ON p.product_id = i.product_id
+JOIN sellers se ON se.seller_id = i.seller_id
+WHERE o.order_status = 'delivered'
+"""
+
+MATCHING_TABLE_ALL_SELLERS_SQL = f"""
+WITH m AS ({MATCHING_TABLE_SQL}),
+unsold AS (
+  SELECT se.seller_id FROM sellers se
+  WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.seller_id = se.seller_id)
+)
+SELECT * FROM m
+UNION ALL
+SELECT CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), seller_id
+FROM unsold
+"""

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from emporium.functions.expressions import days, money_sum
 from emporium.operators.matching import delivered_orders
-from emporium.operators.orders import complete_delivered_orders, order_wait_time, with_wait_times
+from emporium.operators.orders import (
+    COMPLETE_DELIVERED_SQL,
+    ORDER_WAIT_TIME_SQL,
+    complete_delivered_orders,
+    order_wait_time,
+    with_wait_times,
+)
 from emporium.sources.catalog import Catalog
 
 HISTOGRAM_BINS = 10
@@ -276,3 +282,134 @@ def monthly_shipping_delay(cat: Catalog) -> DataFrame:
         F.avg("wait_time").alias("avg_wait_time"),
         F.avg("delay_vs_expected").alias("avg_delay_vs_expected"),
     )
+
+
+# Reference SQL (DuckDB, over the tables as views of their names).
+
+VALUE_FREQUENCIES_SQL = """
+SELECT 'review_score' AS column_name, CAST(review_score AS VARCHAR) AS value, count(*) AS n
+FROM order_reviews WHERE review_score IS NOT NULL GROUP BY review_score
+UNION ALL
+SELECT 'order_status', order_status, count(*) FROM shop_orders WHERE order_status IS NOT NULL GROUP BY order_status
+UNION ALL
+SELECT 'customer_state', customer_state, count(*) FROM shoppers WHERE customer_state IS NOT NULL GROUP BY customer_state
+UNION ALL
+SELECT 'seller_state', seller_state, count(*) FROM sellers WHERE seller_state IS NOT NULL GROUP BY seller_state
+"""
+
+NUMERIC_HISTOGRAM_SQL = """
+WITH v AS (
+  SELECT 'price' AS column_name, CAST(price AS DOUBLE) AS v FROM order_items WHERE price IS NOT NULL
+  UNION ALL
+  SELECT 'review_score', CAST(review_score AS DOUBLE) FROM order_reviews WHERE review_score IS NOT NULL
+),
+s AS (
+  SELECT column_name,
+    CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+    CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+  FROM v GROUP BY column_name
+),
+c AS (
+  SELECT v.column_name, least(10, 1 + CAST(floor(10 * (v.v - s.lo) / (s.hi - s.lo)) AS INTEGER)) AS bin, count(*) AS n
+  FROM v JOIN s ON s.column_name = v.column_name GROUP BY 1, 2
+),
+g AS (SELECT s.*, b.bin FROM s, (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 11)) b)
+SELECT g.column_name, g.bin,
+  g.lo + (g.bin - 1) * ((g.hi - g.lo) / 10.0) AS lower,
+  g.lo + g.bin * ((g.hi - g.lo) / 10.0) AS upper,
+  coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c ON c.column_name = g.column_name AND c.bin = g.bin
+"""
+
+_DELIVERED_PAYMENTS = """
+SELECT o.order_id, o.order_delivered_customer_date AS d, p.payment_value
+FROM shop_orders o LEFT JOIN order_payments p ON p.order_id = o.order_id
+WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS year_delivery, CAST(month(d) AS INTEGER) AS month_delivery,
+  CAST(coalesce(sum(CAST(payment_value AS DECIMAL(18, 2))), 0) AS DOUBLE) AS payment_value
+FROM ({_DELIVERED_PAYMENTS}) x GROUP BY 1, 2
+"""
+
+
+def _calendar_sql(months: str) -> str:
+    return f"""
+SELECT last_day(CAST(gs AS DATE)) AS month_end
+FROM (SELECT min(month_end) AS a, max(month_end) AS b FROM ({months}) m) bounds,
+  generate_series(CAST(date_trunc('month', a) AS TIMESTAMP), CAST(date_trunc('month', b) AS TIMESTAMP), INTERVAL 1 MONTH) t(gs)
+"""
+
+
+_DELIVERY_MONTHS = f"""
+SELECT last_day(CAST(d AS DATE)) AS month_end, count(*) AS n,
+  CAST(coalesce(sum(CAST(payment_value AS DECIMAL(18, 2))), 0) AS DOUBLE) AS payment_value
+FROM ({_DELIVERED_PAYMENTS}) x GROUP BY 1
+"""
+
+_REVIEW_MONTHS = """
+SELECT last_day(CAST(review_creation_date AS DATE)) AS month_end, avg(review_score) AS review_score
+FROM order_reviews GROUP BY 1
+"""
+
+_PURCHASE_MONTHS = """
+SELECT last_day(CAST(order_purchase_timestamp AS DATE)) AS month_end, count(DISTINCT order_id) AS n
+FROM shop_orders GROUP BY 1
+"""
+
+MONTHLY_ORDER_ROWS_SQL = f"""
+SELECT c.month_end, coalesce(s.n, 0) AS n
+FROM ({_calendar_sql(_DELIVERY_MONTHS)}) c LEFT JOIN ({_DELIVERY_MONTHS}) s ON s.month_end = c.month_end
+"""
+
+MONTHLY_REVENUE_FILLED_SQL = f"""
+SELECT c.month_end, coalesce(s.payment_value, 0.0) AS payment_value
+FROM ({_calendar_sql(_DELIVERY_MONTHS)}) c LEFT JOIN ({_DELIVERY_MONTHS}) s ON s.month_end = c.month_end
+"""
+
+MONTHLY_REVIEW_SCORE_SQL = f"""
+SELECT c.month_end, s.review_score
+FROM ({_calendar_sql(_REVIEW_MONTHS)}) c LEFT JOIN ({_REVIEW_MONTHS}) s ON s.month_end = c.month_end
+"""
+
+MONTHLY_ORDERS_PURCHASED_SQL = f"""
+SELECT c.month_end, coalesce(s.n, 0) AS n
+FROM ({_calendar_sql(_PURCHASE_MONTHS)}) c LEFT JOIN ({_PURCHASE_MONTHS}) s ON s.month_end = c.month_end
+"""
+
+_ALL_MONTHS = f"""
+SELECT month_end FROM ({_DELIVERY_MONTHS}) a UNION ALL SELECT month_end FROM ({_REVIEW_MONTHS}) b
+UNION ALL SELECT month_end FROM ({_PURCHASE_MONTHS}) c
+"""
+
+MONTHLY_METRICS_REPORT_SQL = f"""
+SELECT c.month_end, coalesce(d.n, 0) AS n_order_rows, coalesce(d.payment_value, 0.0) AS revenue,
+  r.review_score AS avg_review_score, coalesce(p.n, 0) AS n_orders_purchased
+FROM ({_calendar_sql(_ALL_MONTHS)}) c
+LEFT JOIN ({_DELIVERY_MONTHS}) d ON d.month_end = c.month_end
+LEFT JOIN ({_REVIEW_MONTHS}) r ON r.month_end = c.month_end
+LEFT JOIN ({_PURCHASE_MONTHS}) p ON p.month_end = c.month_end
+"""
+
+WAIT_DAYS_DISTRIBUTION_SQL = """
+SELECT CAST(floor(date_diff('microsecond', order_purchase_timestamp, order_delivered_customer_date) / 86400e6) AS BIGINT)
+    AS wait_days, count(*) AS n
+FROM shop_orders
+WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL
+GROUP BY 1
+"""
+
+DELAY_DAYS_DISTRIBUTION_SQL = f"""
+SELECT CAST(floor(delay_vs_expected) AS BIGINT) AS delay_days, count(*) AS n
+FROM ({ORDER_WAIT_TIME_SQL}) w GROUP BY 1
+"""
+
+MONTHLY_SHIPPING_DELAY_SQL = f"""
+SELECT last_day(CAST(o.order_delivered_customer_date AS DATE)) AS month_end, count(*) AS n_orders,
+  avg(date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date) / 86400e6) AS avg_wait_time,
+  avg(CASE WHEN date_diff('microsecond', o.order_estimated_delivery_date, o.order_delivered_customer_date) > 0
+           THEN date_diff('microsecond', o.order_estimated_delivery_date, o.order_delivered_customer_date) / 86400e6
+           ELSE 0.0 END) AS avg_delay_vs_expected
+FROM ({COMPLETE_DELIVERED_SQL}) o GROUP BY 1
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import days, is_five_star, is_one_star, money_sum, no_nulls
-from emporium.operators.geo import geo_item_distance
+from emporium.operators.geo import GEO_ITEM_DISTANCE_SQL, geo_item_distance
 from emporium.operators.matching import delivered_orders
 from emporium.sources.catalog import Catalog
 
@@ -151,3 +151,98 @@ def order_training_estimate(cat: Catalog, training: DataFrame | None = None) ->
         days("order_purchase_timestamp", "order_estimated_delivery_date").alias("estimate_wait_time"),
     )
     return base.join(orders, "order_id").select(*ORDER_TRAINING_COLUMNS, "estimate_wait_time")
+
+
+# Reference SQL (DuckDB, over the tables as views of their names).
+
+
+def _days_sql(a: str, b: str) -> str:
+    return f"(date_diff('microsecond', {a}, {b}) / 86400e6)"
+
+
+COMPLETE_DELIVERED_SQL = """
+SELECT * FROM shop_orders
+WHERE order_status = 'delivered'
+  AND order_id IS NOT NULL AND customer_id IS NOT NULL AND order_status IS NOT NULL
+  AND order_purchase_timestamp IS NOT NULL AND order_approved_at IS NOT NULL
+  AND order_delivered_carrier_date IS NOT NULL AND order_delivered_customer_date IS NOT NULL
+  AND order_estimated_delivery_date IS NOT NULL
+"""
+
+ORDER_WAIT_TIME_SQL = f"""
+SELECT order_id,
+  {_days_sql('order_purchase_timestamp', 'order_delivered_customer_date')} AS wait_time,
+  {_days_sql('order_purchase_timestamp', 'order_estimated_delivery_date')} AS expected_wait_time,
+  CASE WHEN {_days_sql('order_estimated_delivery_date', 'order_delivered_customer_date')} > 0
+       THEN {_days_sql('order_estimated_delivery_date', 'order_delivered_customer_date')} ELSE 0.0 END
+    AS delay_vs_expected
+FROM ({COMPLETE_DELIVERED_SQL}) o
+"""
+
+ORDER_REVIEW_SCORE_SQL = """
+SELECT order_id,
+  CASE WHEN review_score = 5 THEN 1 ELSE 0 END AS dim_is_five_star,
+  CASE WHEN review_score = 1 THEN 1 ELSE 0 END AS dim_is_one_star,
+  review_score
+FROM order_reviews
+"""
+
+ORDER_NUMBER_PRODUCTS_SQL = """
+SELECT order_id, max(order_item_id) AS number_of_products FROM order_items GROUP BY order_id
+"""
+
+ORDER_NUMBER_SELLERS_SQL = """
+SELECT order_id, count(DISTINCT seller_id) AS number_of_sellers FROM order_items GROUP BY order_id
+"""
+
+ORDER_PRICE_FREIGHT_SQL = """
+SELECT order_id,
+  CAST(coalesce(sum(CAST(price AS DECIMAL(18, 2))), 0) AS DOUBLE) AS price,
+  CAST(coalesce(sum(CAST(freight_value AS DECIMAL(18, 2))), 0) AS DOUBLE) AS freight_value
+FROM order_items GROUP BY order_id
+"""
+
+ORDER_DISTANCE_SQL = f"""
+SELECT order_id, avg(distance_seller_customer) AS distance_seller_customer
+FROM ({GEO_ITEM_DISTANCE_SQL}) d GROUP BY order_id
+"""
+
+ORDER_TRAINING_DATA_SQL = f"""
+SELECT w.order_id, w.wait_time, w.expected_wait_time, w.delay_vs_expected,
+  r.dim_is_five_star, r.dim_is_one_star, r.review_score,
+  np.number_of_products, ns.number_of_sellers, pf.price, pf.freight_value, d.distance_seller_customer
+FROM ({ORDER_WAIT_TIME_SQL}) w
+JOIN ({ORDER_REVIEW_SCORE_SQL}) r ON r.order_id = w.order_id
+JOIN ({ORDER_NUMBER_PRODUCTS_SQL}) np ON np.order_id = w.order_id
+JOIN ({ORDER_NUMBER_SELLERS_SQL}) ns ON ns.order_id = w.order_id
+JOIN ({ORDER_PRICE_FREIGHT_SQL}) pf ON pf.order_id = w.order_id
+JOIN ({ORDER_DISTANCE_SQL}) d ON d.order_id = w.order_id
+"""
+
+ORDER_PARCEL_DIMS_SQL = """
+SELECT x.order_id,
+  coalesce(sum(p.product_weight_g), 0.0) AS product_weight_g,
+  max(p.product_length_cm) AS product_length_cm,
+  max(p.product_height_cm) AS product_height_cm,
+  max(p.product_width_cm) AS product_width_cm
+FROM (SELECT DISTINCT order_id, product_id FROM order_items) x
+JOIN products p ON p.product_id = x.product_id
+GROUP BY x.order_id
+"""
+
+ORDER_TRAINING_PARCEL_SQL = f"""
+SELECT t.*, d.product_weight_g, d.product_length_cm, d.product_height_cm, d.product_width_cm
+FROM ({ORDER_TRAINING_DATA_SQL}) t
+LEFT JOIN ({ORDER_PARCEL_DIMS_SQL}) d ON d.order_id = t.order_id
+WHERE t.wait_time IS NOT NULL AND t.expected_wait_time IS NOT NULL AND t.delay_vs_expected IS NOT NULL
+  AND t.dim_is_five_star IS NOT NULL AND t.dim_is_one_star IS NOT NULL AND t.review_score IS NOT NULL
+  AND t.number_of_products IS NOT NULL AND t.number_of_sellers IS NOT NULL AND t.price IS NOT NULL
+  AND t.freight_value IS NOT NULL AND t.distance_seller_customer IS NOT NULL
+  AND d.product_weight_g IS NOT NULL AND d.product_length_cm IS NOT NULL
+  AND d.product_height_cm IS NOT NULL AND d.product_width_cm IS NOT NULL
+"""
+
+ORDER_TRAINING_ESTIMATE_SQL = f"""
+SELECT t.*, {_days_sql('o.order_purchase_timestamp', 'o.order_estimated_delivery_date')} AS estimate_wait_time
+FROM ({ORDER_TRAINING_DATA_SQL}) t JOIN shop_orders o ON o.order_id = t.order_id
+"""

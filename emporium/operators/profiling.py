@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
+from emporium.operators.matching import MATCHING_TABLE_ALL_SELLERS_SQL, MATCHING_TABLE_SQL
+
 NUMERIC_TYPES = (IntegerType, LongType, DoubleType)
 PROFILED_TABLES = ("shop_orders", "products", "shoppers", "order_reviews", "order_items")
 
@@ -282,3 +284,40 @@ def key_cardinality(df: DataFrame, table_name: str, key: str) -> DataFrame:
 def join_cardinality(tables: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
     """Rows and distinct keys for each (table name, key column, DataFrame)."""
     return _union_all([key_cardinality(df, name, key) for name, key, df in tables])
+
+
+# Reference SQL (DuckDB, over the tables as views of their names).
+
+MISSING_BY_STATUS_SQL = """
+SELECT order_status, count(*) AS n_rows,
+  count(*) FILTER (WHERE order_approved_at IS NULL) AS n_missing_approved,
+  count(*) FILTER (WHERE order_delivered_carrier_date IS NULL) AS n_missing_carrier,
+  count(*) FILTER (WHERE order_delivered_customer_date IS NULL) AS n_missing_delivered,
+  count(*) FILTER (WHERE order_estimated_delivery_date IS NULL) AS n_missing_estimated
+FROM shop_orders GROUP BY order_status
+"""
+
+JOIN_CARDINALITY_SQL = f"""
+SELECT 'shop_orders' AS table_name, 'order_id' AS key_column, count(*) AS n_rows, count(DISTINCT order_id) AS n_distinct_keys FROM shop_orders
+UNION ALL SELECT 'shoppers', 'customer_id', count(*), count(DISTINCT customer_id) FROM shoppers
+UNION ALL SELECT 'order_items', 'order_id', count(*), count(DISTINCT order_id) FROM order_items
+UNION ALL SELECT 'products', 'product_id', count(*), count(DISTINCT product_id) FROM products
+UNION ALL SELECT 'sellers', 'seller_id', count(*), count(DISTINCT seller_id) FROM sellers
+UNION ALL SELECT 'matching_table', 'order_id', count(*), count(DISTINCT order_id) FROM ({MATCHING_TABLE_SQL}) m
+"""
+
+
+def _describe_sql(column: str) -> str:
+    return f"""
+SELECT '{column}' AS column_name,
+  (SELECT count({column}) FROM m) AS count,
+  (SELECT count(DISTINCT {column}) FROM m) AS n_unique,
+  (SELECT {column} FROM m WHERE {column} IS NOT NULL GROUP BY {column}
+     ORDER BY count(*) DESC, {column} COLLATE "binary" ASC LIMIT 1) AS top,
+  (SELECT count(*) FROM m WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY count(*) DESC LIMIT 1) AS freq
+"""
+
+
+DESCRIBE_KEYS_SQL = f"WITH m AS ({MATCHING_TABLE_ALL_SELLERS_SQL}) " + " UNION ALL ".join(
+    _describe_sql(c) for c in ("customer_id", "customer_unique_id", "order_id", "product_id", "seller_id")
+)

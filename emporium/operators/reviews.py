@@ -58,3 +58,37 @@ def review_training_data(cat: Catalog) -> DataFrame:
         .join(review_main_category(cat), "review_id")
         .select("review_id", "length_review", "review_score", "order_id", "product_category_name")
     )
+
+
+# Reference SQL (DuckDB, over the tables as views of their names).
+
+_MARKER_LIST = ", ".join("'" + m.replace("'", "''") + "'" for m in MISSING_MARKERS)
+
+REVIEW_LENGTH_SQL = f"""
+SELECT review_id,
+  CAST(CASE WHEN review_comment_message IS NULL OR review_comment_message IN ({_MARKER_LIST}) THEN 0
+            ELSE length(review_comment_message) END AS INTEGER) AS length_review,
+  review_score
+FROM order_reviews
+"""
+
+REVIEW_MAIN_CATEGORY_SQL = """
+WITH spend AS (
+  SELECT i.order_id, p.product_category_name, sum(CAST(i.price AS DECIMAL(18, 2))) AS spend
+  FROM order_items i JOIN products p ON p.product_id = i.product_id
+  WHERE p.product_category_name IS NOT NULL
+  GROUP BY i.order_id, p.product_category_name
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY order_id ORDER BY spend DESC, product_category_name COLLATE "binary" ASC) AS rn
+  FROM spend
+)
+SELECT r.review_id, r.order_id, k.product_category_name
+FROM order_reviews r JOIN ranked k ON k.order_id = r.order_id AND k.rn = 1
+"""
+
+REVIEW_TRAINING_DATA_SQL = f"""
+SELECT l.review_id, l.length_review, l.review_score, m.order_id, m.product_category_name
+FROM ({REVIEW_LENGTH_SQL}) l JOIN ({REVIEW_MAIN_CATEGORY_SQL}) m ON m.review_id = l.review_id
+"""

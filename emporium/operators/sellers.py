@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from emporium.functions.expressions import days
 from emporium.operators.bridge_measures import review_shares, volume
-from emporium.operators.matching import delivered_orders, matching_table
-from emporium.operators.orders import order_review_score
+from emporium.operators.matching import MATCHING_TABLE_SQL, delivered_orders, matching_table
+from emporium.operators.orders import ORDER_REVIEW_SCORE_SQL, order_review_score
 from emporium.sources.catalog import Catalog
 
 SELLER_PLACE = ["seller_id", "seller_city", "seller_state"]
@@ -86,9 +86,9 @@ def seller_quantity(cat: Catalog, bridge: DataFrame | None = None) -> DataFrame:
     return volume(bridge, "seller_id")
 
 
-def seller_training_data(cat: Catalog) -> DataFrame:
+def seller_training_data(cat: Catalog, bridge: DataFrame | None = None) -> DataFrame:
     """The seller feature table (10 columns)."""
-    bridge = matching_table(cat)
+    bridge = bridge if bridge is not None else matching_table(cat)
     return (
         seller_features(cat)
         .join(seller_delay_wait_time(cat), "seller_id")
@@ -107,9 +107,9 @@ def seller_training_data(cat: Catalog) -> DataFrame:
     )
 
 
-def seller_training_signed(cat: Catalog) -> DataFrame:
+def seller_training_signed(cat: Catalog, bridge: DataFrame | None = None) -> DataFrame:
     """The variant seller feature table: complete rows, signed delay, shares, volume."""
-    bridge = matching_table(cat)
+    bridge = bridge if bridge is not None else matching_table(cat)
     return (
         seller_features_complete(cat)
         .join(seller_delay_signed(cat), "seller_id")
@@ -126,3 +126,79 @@ def seller_training_signed(cat: Catalog) -> DataFrame:
             "quantity",
         )
     )
+
+
+# Reference SQL (DuckDB, over the tables as views of their names).
+
+
+def _days_sql(a: str, b: str) -> str:
+    return f"(date_diff('microsecond', {a}, {b}) / 86400e6)"
+
+
+SELLER_FEATURES_SQL = "SELECT DISTINCT seller_id, seller_city, seller_state FROM sellers"
+
+SELLER_FEATURES_COMPLETE_SQL = """
+SELECT seller_id, seller_city, seller_state FROM sellers
+WHERE seller_id IS NOT NULL AND seller_zip_code_prefix IS NOT NULL
+  AND seller_city IS NOT NULL AND seller_state IS NOT NULL
+"""
+
+SELLER_DELAY_WAIT_TIME_SQL = f"""
+SELECT i.seller_id,
+  CASE WHEN avg({_days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) > 0
+       THEN avg({_days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) ELSE 0.0 END
+    AS delay_to_carrier,
+  avg({_days_sql('o.order_purchase_timestamp', 'o.order_delivered_customer_date')}) AS wait_time
+FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
+WHERE o.order_status = 'delivered'
+GROUP BY i.seller_id
+"""
+
+SELLER_DELAY_SIGNED_SQL = f"""
+SELECT i.seller_id,
+  avg({_days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) AS delay_to_carrier,
+  avg({_days_sql('o.order_purchase_timestamp', 'o.order_delivered_customer_date')}) AS seller_wait_time
+FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
+GROUP BY i.seller_id
+"""
+
+SELLER_ORDER_DELAY_SQL = f"""
+SELECT i.seller_id, i.order_id,
+  avg({_days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) AS delay_to_carrier,
+  avg({_days_sql('o.order_purchase_timestamp', 'o.order_delivered_customer_date')}) AS seller_wait_time
+FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
+GROUP BY i.seller_id, i.order_id
+"""
+
+SELLER_REVIEW_SCORE_SQL = f"""
+SELECT m.seller_id,
+  avg(r.dim_is_one_star) AS share_one_stars,
+  avg(r.dim_is_five_star) AS share_of_five_stars,
+  avg(r.review_score) AS avg_review_score
+FROM (SELECT DISTINCT order_id, seller_id FROM ({MATCHING_TABLE_SQL}) x) m
+JOIN ({ORDER_REVIEW_SCORE_SQL}) r ON r.order_id = m.order_id
+GROUP BY m.seller_id
+"""
+
+SELLER_QUANTITY_SQL = f"""
+SELECT seller_id, count(DISTINCT order_id) AS n_orders, count(*) AS quantity
+FROM ({MATCHING_TABLE_SQL}) m GROUP BY seller_id
+"""
+
+SELLER_TRAINING_DATA_SQL = f"""
+SELECT f.seller_id, f.seller_city, f.seller_state, d.delay_to_carrier, d.wait_time,
+  r.share_one_stars, r.share_of_five_stars, r.avg_review_score, q.n_orders, q.quantity
+FROM ({SELLER_FEATURES_SQL}) f
+JOIN ({SELLER_DELAY_WAIT_TIME_SQL}) d ON d.seller_id = f.seller_id
+JOIN ({SELLER_REVIEW_SCORE_SQL}) r ON r.seller_id = f.seller_id
+JOIN ({SELLER_QUANTITY_SQL}) q ON q.seller_id = f.seller_id
+"""
+
+SELLER_TRAINING_SIGNED_SQL = f"""
+SELECT f.seller_id, f.seller_city, f.seller_state, d.delay_to_carrier, d.seller_wait_time,
+  r.share_one_stars, r.share_of_five_stars, r.avg_review_score, q.n_orders, q.quantity
+FROM ({SELLER_FEATURES_COMPLETE_SQL}) f
+JOIN ({SELLER_DELAY_SIGNED_SQL}) d ON d.seller_id = f.seller_id
+JOIN ({SELLER_REVIEW_SCORE_SQL}) r ON r.seller_id = f.seller_id
+JOIN ({SELLER_QUANTITY_SQL}) q ON q.seller_id = f.seller_id
+"""

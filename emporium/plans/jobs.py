@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import geo, matching, metrics, orders, products, profiling, reviews, sellers, stats
-from emporium.plans import storage
+from emporium.models import features as model_features
+from emporium.models import search, wait
+from emporium.plans import feature_tables, storage
 from emporium.sources.catalog import Catalog
 
 
@@ -293,3 +295,79 @@ def significant_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grouped_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.grouped_density(orders.order_training_data(_cat(spark, tables_dir)), "wait_time", "review_score")
+
+
+# Wait-time models
+
+
+def _order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.order_training_data(_cat(spark, tables_dir))
+
+
+def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_features.feature_matrix(_order_features(spark, tables_dir))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = model_features.feature_matrix(_order_features(spark, tables_dir))
+    return model_features.train_test_split(rows, wait.TREE_TEST_SHARE)
+
+
+def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = model_features.feature_matrix(_order_features(spark, tables_dir))
+    split = model_features.train_test_split(rows, wait.TREE_TEST_SHARE).persist()
+    scaled = model_features.minmax_scale(split, len(model_features.ORDER_FEATURES))
+    return scaled.select("order_id", "is_test", "scaled")
+
+
+def wait_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wait.wait_decision_tree(_order_features(spark, tables_dir))
+
+
+def wait_huber_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    storage.checkpoint_root(spark)
+    return wait.wait_huber_boosting(_order_features(spark, tables_dir))
+
+
+def wait_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wait.wait_random_forest(orders.order_training_parcel(_cat(spark, tables_dir)))
+
+
+def regression_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wait.regression_mse(_order_features(spark, tables_dir))
+
+
+def model_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search wait-time pipelines on the order features plus both promised-wait columns."""
+    return search.model_search(orders.order_training_estimate(_cat(spark, tables_dir)))
+
+
+def model_export_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the wait-time tree, save it, load it back and score every feature row with both."""
+    training = _order_features(spark, tables_dir)
+    model = wait.fit_tree_pipeline(training)
+    path = "/".join([storage.tables_root(spark), "models", "wait_decision_tree", storage.new_version()])
+    return wait.export_and_score(model, path, wait.complete_feature_rows(training))
+
+
+def wait_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the three wait-time models on one split and write the leaderboard table."""
+    storage.checkpoint_root(spark)
+    cat = _cat(spark, tables_dir)
+    training = orders.order_training_data(cat).persist()
+    board = wait.wait_model_comparison(training, orders.order_training_parcel(cat, training))
+    return _write_and_read(spark, board, "wait_model_leaderboard")
+
+
+# Written tables and exports
+
+
+def feature_tables_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the order, seller, product and review feature tables; one row per table."""
+    return feature_tables.build_feature_tables(spark, _cat(spark, tables_dir), storage.tables_root(spark))
+
+
+def matching_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the bridge table as headed CSV and return the rows read back."""
+    path = "/".join([storage.tables_root(spark), "exports", "matching_table", storage.new_version()])
+    return feature_tables.export_matching_csv(spark, _cat(spark, tables_dir), path)

@@ -60,6 +60,11 @@ def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def new_version() -> str:
+    """A new, sortable, unique folder name for one version of an output."""
+    return _version()
+
+
 def _version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
