@@ -34,6 +34,10 @@ TREE_TEST_SHARE = 0.30
 SEARCH_TEST_SHARE = 0.33
 # Spark trees stop at depth 30; "no depth limit" means that.
 MAX_TREE_DEPTH = 30
+# Deep forests grow many nodes per level. A larger statistics budget lets one
+# pass over the data split more nodes, and cached node ids spare shipping the
+# trees to every task on every pass; neither changes the fitted model.
+FOREST_MEMORY_MB = 1024
 
 
 def decision_tree() -> DecisionTreeRegressor:
@@ -57,6 +61,8 @@ def wait_forest() -> RandomForestRegressor:
         featureSubsetStrategy="2",
         minInstancesPerNode=4,
         maxDepth=MAX_TREE_DEPTH,
+        maxMemoryInMB=FOREST_MEMORY_MB,
+        cacheNodeIds=True,
         seed=DEFAULT_SEED,
     )
 
@@ -72,6 +78,8 @@ def table_forest(n_features: int, seed: int | None = None) -> RandomForestRegres
         featureSubsetStrategy=str(per_split),
         minInstancesPerNode=8,
         maxDepth=MAX_TREE_DEPTH,
+        maxMemoryInMB=FOREST_MEMORY_MB,
+        cacheNodeIds=True,
         seed=seed if seed is not None else DEFAULT_SEED,
     )
 
