@@ -141,7 +141,12 @@ def profile_correlations_of(df: DataFrame, table_name: str) -> DataFrame | None:
     for k, (a, b) in enumerate(pairs):
         ca, cb = _q(a).cast("double"), _q(b).cast("double")
         both = ca.isNotNull() & cb.isNotNull()
-        aggs += [F.count_if(both).alias(f"_n{k}"), F.corr(ca, cb).alias(f"_r{k}")]
+        # Spark's corr raises on a constant column under ANSI rules; the
+        # covariance over the deviations (both over pairwise-complete rows)
+        # with try_divide gives NULL there instead.
+        pa, pb = F.when(both, ca), F.when(both, cb)
+        r = F.try_divide(F.covar_samp(pa, pb), F.stddev_samp(pa) * F.stddev_samp(pb))
+        aggs += [F.count_if(both).alias(f"_n{k}"), r.alias(f"_r{k}")]
     wide = df.agg(*aggs)
     structs = []
     for k, (a, b) in enumerate(pairs):
