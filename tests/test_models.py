@@ -118,3 +118,21 @@ def test_huber_boosting_resists_label_outliers(spark):
 def test_promised_wait_error_counts_every_row(training):
     row = wait.regression_mse(training).first()
     assert row["model_name"] == "promised_wait" and row["n_rows"] == training.count()
+
+
+def test_table_forest_beats_the_training_mean_where_there_is_signal(spark):
+    # Made-up numeric table: the target depends on the first column only.
+    rng = random.Random(11)
+    rows = []
+    for _ in range(1500):
+        a, b = rng.uniform(0, 10), rng.uniform(0, 10)
+        rows.append((3.0 * a + rng.gauss(0, 1), a, b))
+    table = spark.createDataFrame(rows, "target double, a double, b double")
+    scored = wait.table_random_forest(table, seed=3).persist()
+    n_test, test_sum = scored.agg(F.count("target"), F.sum("target")).first()
+    total = sum(r[0] for r in rows)
+    assert abs(n_test / len(rows) - 0.25) <= 0.02
+    train_mean = (total - test_sum) / (len(rows) - n_test)
+    mse = scored.agg(F.avg(F.pow(F.col("target") - F.col("prediction"), 2))).first()[0]
+    base = scored.agg(F.avg(F.pow(F.col("target") - F.lit(train_mean), 2))).first()[0]
+    assert mse < base

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import duck_rows
+from compare import duck_rows
 from emporium.operators import profiling
 from emporium.plans import jobs
 

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import rows_equal, spark_rows
+from compare import rows_equal, spark_rows
 from emporium.operators import metrics, orders
 from emporium.plans import feature_tables, storage
 from emporium.streaming import jobs as streams
