@@ -47,13 +47,12 @@ def table_profile_of(df: DataFrame, table_name: str, approximate: bool = False)
     """One row per column of ``df`` with counts and, for numeric columns, summary statistics."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
+    distincts = []
     for i, f in enumerate(fields):
         c = _q(f.name)
         aggs.append(F.count_if(c.isNull()).alias(f"_miss{i}"))
-        if approximate:
-            aggs.append(F.approx_count_distinct(c, APPROX_DISTINCT_RSD).alias(f"_dist{i}"))
-        else:
-            aggs.append(F.count_distinct(c).alias(f"_dist{i}"))
+        if not approximate:
+            distincts.append(F.count_distinct(c).alias(f"_dist{i}"))
         if _is_numeric(f.dataType):
             v = c.cast("double")
             probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
@@ -70,6 +69,12 @@ def table_profile_of(df: DataFrame, table_name: str, approximate: bool = False)
                 F.count_if(v == 0).alias(f"_zero{i}"),
             ]
     wide = df.agg(*aggs).withColumn("table_name", F.lit(table_name))
+    if distincts:
+        # Exact distinct counts run in their own aggregate: Spark evaluates
+        # several of them by expanding each row once per column, and the
+        # other statistics need not pass through that expansion.
+        counted = df.agg(*distincts).withColumn("table_name", F.lit(table_name))
+        wide = wide.join(counted, "table_name")
 
     null_d = F.lit(None).cast("double")
     structs = []
@@ -80,7 +85,7 @@ def table_profile_of(df: DataFrame, table_name: str, approximate: bool = False)
                 F.lit(f.name).alias("column_name"),
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.col(f"_miss{i}").cast("bigint").alias("n_missing"),
-                F.col(f"_dist{i}").cast("bigint").alias("n_distinct"),
+                (F.lit(None) if approximate else F.col(f"_dist{i}")).cast("bigint").alias("n_distinct"),
                 (F.col(f"_min{i}") if numeric else null_d).alias("min_value"),
                 (F.col(f"_max{i}") if numeric else null_d).alias("max_value"),
                 (F.col(f"_mean{i}") if numeric else null_d).alias("mean"),
@@ -92,6 +97,8 @@ def table_profile_of(df: DataFrame, table_name: str, approximate: bool = False)
             )
         )
     per_column = wide.select("table_name", F.col("_rows").alias("n_rows"), F.inline(F.array(*structs)))
+    if approximate:
+        per_column = per_column.drop("n_distinct").join(_approx_distinct(df), "column_name")
     distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows")).withColumn(
         "table_name", F.lit(table_name)
     )
@@ -114,6 +121,24 @@ def table_profile_of(df: DataFrame, table_name: str, approximate: bool = False)
     )
 
 
+def _approx_distinct(df: DataFrame) -> DataFrame:
+    """Approximate distinct values per column, one sketch per column.
+
+    Spark holds a HyperLogLog sketch as hundreds of aggregation-buffer fields,
+    so many sketches side by side in one global aggregate make a very wide
+    row. Stacking the columns as (column_name, value) text and grouping by
+    column keeps one sketch per group; text keeps values distinct.
+    """
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(f.name).alias("column_name"), _q(f.name).cast("string").alias("value")) for f in df.schema.fields])
+        ).alias("_kv")
+    ).select("_kv.column_name", "_kv.value")
+    return long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", APPROX_DISTINCT_RSD).cast("bigint").alias("n_distinct")
+    )
+
+
 def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
