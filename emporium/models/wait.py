@@ -194,7 +194,7 @@ def complete_feature_rows(training: DataFrame, features: Sequence[str] = ORDER_F
     )
 
 
-def fit_tree_pipeline(training: DataFrame, seed: int = DEFAULT_SEED) -> PipelineModel:
+def fit_tree_model(training: DataFrame, seed: int = DEFAULT_SEED) -> PipelineModel:
     """The wait-time tree as a saveable pipeline: assemble the eight features, then the tree."""
     rows = train_test_split(complete_feature_rows(training), TREE_TEST_SHARE, seed)
     train = rows.filter(~F.col("is_test")).persist()
@@ -213,7 +213,8 @@ def export_and_score(model: PipelineModel, path: str, table: DataFrame) -> DataF
     )
 
 
-# Reference SQL (DuckDB, over the tables as views of their names).
+# The same results as DuckDB SQL over the tables (as views of their names); tests
+# compare each query with its statement.
 
 REGRESSION_MSE_SQL = f"""
 SELECT 'promised_wait' AS model_name, count(*) AS n_rows, avg(pow(wait_time - expected_wait_time, 2)) AS mse

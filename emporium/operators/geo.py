@@ -159,7 +159,8 @@ def geo_item_distance(cat: Catalog) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the tables as views of their names).
+# The same results as DuckDB SQL over the tables (as views of their names); tests
+# compare each query with its statement.
 
 GEO_FIRST_POINT_SQL = """
 SELECT geolocation_zip_code_prefix,

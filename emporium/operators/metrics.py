@@ -284,7 +284,8 @@ def monthly_shipping_delay(cat: Catalog) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the tables as views of their names).
+# The same results as DuckDB SQL over the tables (as views of their names); tests
+# compare each query with its statement.
 
 VALUE_FREQUENCIES_SQL = """
 SELECT 'review_score' AS column_name, CAST(review_score AS VARCHAR) AS value, count(*) AS n

@@ -153,7 +153,8 @@ def order_training_estimate(cat: Catalog, training: DataFrame | None = None) ->
     return base.join(orders, "order_id").select(*ORDER_TRAINING_COLUMNS, "estimate_wait_time")
 
 
-# Reference SQL (DuckDB, over the tables as views of their names).
+# The same results as DuckDB SQL over the tables (as views of their names); tests
+# compare each query with its statement.
 
 
 def _days_sql(a: str, b: str) -> str:

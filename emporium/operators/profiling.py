@@ -316,7 +316,8 @@ def join_cardinality(tables: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
     return _union_all([key_cardinality(df, name, key) for name, key, df in tables])
 
 
-# Reference SQL (DuckDB, over the tables as views of their names).
+# The same results as DuckDB SQL over the tables (as views of their names); tests
+# compare each query with its statement.
 
 MISSING_BY_STATUS_SQL = """
 SELECT order_status, count(*) AS n_rows,

@@ -128,7 +128,8 @@ def seller_training_signed(cat: Catalog, bridge: DataFrame | None = None) -> Dat
     )
 
 
-# Reference SQL (DuckDB, over the tables as views of their names).
+# The same results as DuckDB SQL over the tables (as views of their names); tests
+# compare each query with its statement.
 
 
 def _days_sql(a: str, b: str) -> str:

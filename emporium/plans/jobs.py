@@ -345,7 +345,7 @@ def model_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_export_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the wait-time tree, save it, load it back and score every feature row with both."""
     training = _order_features(spark, tables_dir)
-    model = wait.fit_tree_pipeline(training)
+    model = wait.fit_tree_model(training)
     path = "/".join([storage.tables_root(spark), "models", "wait_decision_tree", storage.new_version()])
     return wait.export_and_score(model, path, wait.complete_feature_rows(training))
 

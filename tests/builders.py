@@ -1,4 +1,4 @@
-"""Small hand-built catalogs for edge-case tests."""
+"""Small hand-built catalogs for edge-case tests; every row here is made up for the tests."""
 
 from __future__ import annotations
 

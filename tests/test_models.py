@@ -76,7 +76,7 @@ def test_tree_beats_the_mean_and_stays_within_training_labels(training):
 def test_reloaded_model_predicts_the_same(spark, training):
     import tempfile
 
-    model = wait.fit_tree_pipeline(training)
+    model = wait.fit_tree_model(training)
     path = tempfile.mkdtemp(prefix="emporium-model-") + "/tree"
     scored = wait.export_and_score(model, path, wait.complete_feature_rows(training))
     assert scored.count() == mf.feature_matrix(training).count()
