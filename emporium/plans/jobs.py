@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import geo, matching, metrics, orders, products, profiling, reviews, sellers, stats
+from emporium.operators import delivery, geo, matching, metrics, orders, products, profiling, reviews, sellers, stats
 from emporium.models import features as model_features
 from emporium.models import search, wait
 from emporium.plans import feature_tables, storage
@@ -230,6 +230,14 @@ def monthly_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_and_read(spark, metrics.monthly_metrics_report(_cat(spark, tables_dir)), "monthly_report")
 
 
+def seller_monthly_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.seller_monthly_lateness(_cat(spark, tables_dir))
+
+
+def state_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.state_delivery_delay(_cat(spark, tables_dir))
+
+
 # Profiles and data quality
 
 
