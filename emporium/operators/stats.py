@@ -37,7 +37,9 @@ def significant_coefficients(
     cols = list(features)
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols], F.col(target).cast("double").alias("_y"))
     data = data.dropna()
-    assembled = VectorAssembler(inputCols=cols, outputCol="_x").transform(data)
+    # The fit and its summary statistics each pass over the rows; keep them
+    # until the coefficients and p-values are on the driver.
+    assembled = VectorAssembler(inputCols=cols, outputCol="_x").transform(data).persist()
     model = LinearRegression(
         featuresCol="_x",
         labelCol="_y",
@@ -51,6 +53,7 @@ def significant_coefficients(
     coefs = [*map(float, model.coefficients), float(model.intercept)]
     # Spark lists the intercept's statistics last.
     pvalues = [float(p) for p in model.summary.pValues]
+    assembled.unpersist()
     rows = [(n, c, p) for n, c, p in zip(names, coefs, pvalues) if p < alpha]
     rows.sort(key=lambda r: -r[1])
     return df.sparkSession.createDataFrame(rows, "variable string, coef double, p_value double")

@@ -8,6 +8,7 @@ the previous complete table or the new complete one, never a mix.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -36,10 +37,16 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str
     The count is taken from the written table, so it is the number of rows a
     reader of that table will see.
     """
-    counts = []
-    for name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         path = storage.write_snapshot(df, root, name)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    # The tables are independent, so their jobs are submitted together and
+    # share the cluster instead of queueing one after another.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        counts = list(pool.map(write, tables.items()))
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
