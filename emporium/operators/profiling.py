@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from emporium.operators.matching import MATCHING_TABLE_ALL_SELLERS_SQL, MATCHING_TABLE_SQL
+from emporium.sources.schemas import SCHEMAS
 
 NUMERIC_TYPES = (IntegerType, LongType, DoubleType)
 PROFILED_TABLES = ("shop_orders", "products", "shoppers", "order_reviews", "order_items")
@@ -352,3 +353,61 @@ SELECT '{column}' AS column_name,
 DESCRIBE_KEYS_SQL = f"WITH m AS ({MATCHING_TABLE_ALL_SELLERS_SQL}) " + " UNION ALL ".join(
     _describe_sql(c) for c in ("customer_id", "customer_unique_id", "order_id", "product_id", "seller_id")
 )
+
+_NUMERIC_NAMES = ("int", "bigint", "double")
+
+
+def _missing_values_sql() -> str:
+    parts = []
+    for table, schema in SCHEMAS.items():
+        for f in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+                f"count({f.name}) AS n_present, count(*) - count({f.name}) AS n_missing FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _table_profile_sql() -> str:
+    parts = []
+    for table in PROFILED_TABLES:
+        for f in SCHEMAS[table].fields:
+            c, kind = f.name, f.dataType.simpleString()
+            if kind in _NUMERIC_NAMES:
+                stats = (
+                    f"CAST(min({c}) AS DOUBLE), CAST(max({c}) AS DOUBLE), avg({c}), stddev_samp({c}), "
+                    f"quantile_cont({c}, 0.25), quantile_cont({c}, 0.5), quantile_cont({c}, 0.75), "
+                    f"count(*) FILTER (WHERE {c} = 0)"
+                )
+            else:
+                stats = "NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, '{kind}' AS data_type, count(*) AS n_rows, "
+                f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS n_duplicate_rows, "
+                f"count(*) - count({c}) AS n_missing, count(DISTINCT {c}) AS n_distinct, {stats} FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _profile_correlations_sql() -> str:
+    parts = []
+    for table in PROFILED_TABLES:
+        numeric = [f.name for f in SCHEMAS[table].fields if f.dataType.simpleString() in _NUMERIC_NAMES]
+        for i, a in enumerate(numeric):
+            for b in numeric[i + 1 :]:
+                both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+                parts.append(
+                    f"SELECT '{table}' AS table_name, '{a}' AS column_a, '{b}' AS column_b, "
+                    f"count(*) FILTER (WHERE {both}) AS n_pairs, "
+                    f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+                    f"AND var_samp({a}) FILTER (WHERE {both}) > 0 AND var_samp({b}) FILTER (WHERE {both}) > 0 "
+                    f"THEN covar_samp({a}, {b}) FILTER (WHERE {both}) / "
+                    f"sqrt(var_samp({a}) FILTER (WHERE {both}) * var_samp({b}) FILTER (WHERE {both})) END AS pearson "
+                    f"FROM {table}"
+                )
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_VALUES_SQL = _missing_values_sql()
+TABLE_PROFILE_SQL = _table_profile_sql()
+PROFILE_CORRELATIONS_SQL = _profile_correlations_sql()

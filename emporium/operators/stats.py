@@ -10,6 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.operators.orders import ORDER_TRAINING_DATA_SQL
+
 COEFFICIENT_FEATURES = (
     "review_score",
     "number_of_products",
@@ -101,3 +103,25 @@ def grouped_density(
         (F.col("_lo") + F.col("point") * F.col("_step")).alias("x"),
         (F.col("_k") / norm).alias("density"),
     )
+
+
+# The same results as DuckDB SQL over the tables (as views of their names); tests
+# compare each query with its statement.
+
+GROUPED_DENSITY_SQL = f"""
+WITH t AS ({ORDER_TRAINING_DATA_SQL}),
+v AS (SELECT review_score AS g, wait_time AS v FROM t WHERE review_score IS NOT NULL AND wait_time IS NOT NULL),
+s AS (
+  SELECT g, count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo_v, max(v) AS hi_v FROM v GROUP BY g
+  HAVING count(*) >= 2 AND stddev_samp(v) > 0
+),
+h AS (SELECT *, sd * pow(n, -0.2) AS h FROM s),
+grid AS (
+  SELECT h.*, j, (lo_v - 3 * h) + j * ((hi_v + 3 * h) - (lo_v - 3 * h)) / 199.0 AS x
+  FROM h, range(0, 200) r(j)
+)
+SELECT CAST(grid.g AS INTEGER) AS group_value, CAST(grid.j AS INTEGER) AS point, grid.x,
+  sum(exp(-0.5 * pow((grid.x - v.v) / grid.h, 2))) / (grid.n * grid.h * sqrt(2 * pi())) AS density
+FROM grid JOIN v ON v.g = grid.g
+GROUP BY grid.g, grid.j, grid.x, grid.n, grid.h
+"""
