@@ -80,3 +80,19 @@ def load_csv_catalog(spark: SparkSession, csv_root: str, out_root: str) -> DataF
         written = spark.read.parquet(path)
         rows.append((name, written.count(), len(written.columns)))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_columns int")
+
+
+# The same results as DuckDB SQL over the tables (as views of their names); tests
+# compare each query with its statement.
+
+FEATURE_TABLES_BUILD_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql}) q) AS n_rows"
+    for name, sql in (
+        ("order_features", orders.ORDER_TRAINING_DATA_SQL),
+        ("seller_features", sellers.SELLER_TRAINING_DATA_SQL),
+        ("product_features", products.PRODUCT_TRAINING_DATA_SQL),
+        ("review_features", reviews.REVIEW_TRAINING_DATA_SQL),
+    )
+)
+
+MATCHING_CSV_EXPORT_SQL = matching.MATCHING_TABLE_SQL

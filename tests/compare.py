@@ -8,6 +8,8 @@ from decimal import Decimal
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, float) and math.isnan(v):
@@ -20,7 +22,17 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row)
+    return tuple(_key(v) for v in row)
+
+
+def _key(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        return (1, round(v, 6))
+    if isinstance(v, tuple):
+        return (1, tuple(_key(x) for x in v))
+    return (1, v)
 
 
 def rows_equal(got: list[tuple], want: list[tuple], rel: float = 1e-9, abs_tol: float = 1e-9) -> str | None:
@@ -32,15 +44,19 @@ def rows_equal(got: list[tuple], want: list[tuple], rel: float = 1e-9, abs_tol:
     for a, b in zip(g, w):
         if len(a) != len(b):
             return f"column counts differ: {a} vs {b}"
-        for x, y in zip(a, b):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None or not math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol):
-                    return f"rows differ: {a} vs {b}"
-            elif x != y:
-                return f"rows differ: {a} vs {b}"
+        if not _values_close(a, b, rel, abs_tol):
+            return f"rows differ: {a} vs {b}"
     return None
 
 
+def _values_close(x, y, rel: float, abs_tol: float) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_values_close(p, q, rel, abs_tol) for p, q in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        return x is not None and y is not None and math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol)
+    return x == y
+
+
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
