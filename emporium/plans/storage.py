@@ -31,19 +31,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     When the setting is absent and Spark runs in local mode (a laptop or a
-    test), a fresh folder is created and set. On a cluster an absent setting
+    test), a fresh folder is created and used. On a cluster an absent setting
     is an error: a machine-local folder would not survive losing an executor.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not _is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
-        configured = tempfile.mkdtemp(prefix="emporium-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not _is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
+    folder = tempfile.mkdtemp(prefix="emporium-checkpoints-")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def tables_root(spark: SparkSession) -> str:
