@@ -126,3 +126,29 @@ def test_join_cardinality_counts_rows_and_keys(spark, sf001, cat001):
     orders = cat001["shop_orders"]
     r = rows[("shop_orders", "order_id")]
     assert (r["n_rows"], r["n_distinct_keys"]) == (orders.count(), orders.select("order_id").distinct().count())
+
+
+def test_least_squares_coefficients_match_numpy_on_the_order_features(cat001):
+    import numpy as np
+
+    from emporium.operators import orders, stats
+
+    training = orders.order_training_data(cat001)
+    cols = list(stats.COEFFICIENT_FEATURES)
+    pdf = training.select(*cols, "wait_time").toPandas().dropna()
+    x = np.column_stack([pdf[cols].to_numpy(dtype=float), np.ones(len(pdf))])
+    y = pdf["wait_time"].to_numpy(dtype=float)
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    resid = y - x @ beta
+    dof = len(y) - x.shape[1]
+    se = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * (resid @ resid) / dof)
+    # With over a thousand residual degrees of freedom the t distribution is
+    # within 1e-3 of the normal one.
+    p = [math.erfc(abs(b / s) / math.sqrt(2)) for b, s in zip(beta, se)]
+    want = {name: (b, pv) for name, b, pv in zip([*cols, "intercept"], beta, p) if pv < 0.05}
+    got = {r["variable"]: (r["coef"], r["p_value"]) for r in stats.significant_coefficients(training).collect()}
+    close = {k for k, (_, pv) in want.items() if abs(pv - 0.05) < 2e-3}
+    assert set(got) - close == set(want) - close
+    for name in set(got) & set(want):
+        assert got[name][0] == pytest.approx(want[name][0], rel=1e-6, abs=1e-9)
+        assert got[name][1] == pytest.approx(want[name][1], abs=1e-3)
