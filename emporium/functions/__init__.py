@@ -2,24 +2,12 @@
 
 from emporium.functions.expressions import (
     days,
-    floor_days,
+    days_sql,
     haversine_km,
     is_five_star,
     is_one_star,
-    mean_days,
     money_sum,
-    month_end,
     no_nulls,
 )
 
-__all__ = [
-    "days",
-    "floor_days",
-    "haversine_km",
-    "is_five_star",
-    "is_one_star",
-    "mean_days",
-    "money_sum",
-    "month_end",
-    "no_nulls",
-]
+__all__ = ["days", "days_sql", "haversine_km", "is_five_star", "is_one_star", "money_sum", "no_nulls"]

@@ -27,32 +27,11 @@ def days(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(MICROS_PER_DAY)
 
 
-def micros(start: str | Column, end: str | Column) -> Column:
-    """``end - start`` in whole microseconds, for exact sums before one division."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
-
-
-def mean_days(start: str | Column, end: str | Column) -> Column:
-    """Mean of ``days(start, end)`` over a group: exact integer sum, one division."""
-    diff = micros(start, end)
-    return (F.sum(diff) / F.count(diff)) / F.lit(MICROS_PER_DAY)
-
-
-def floor_days(start: str | Column, end: str | Column) -> Column:
-    """Whole days waited, rounded down also when negative (-12 hours is -1)."""
-    return F.floor(days(start, end)).cast("bigint")
-
-
 def money_sum(c: str | Column) -> Column:
     """Exact sum to the cent as double; an all-NULL or empty group gives 0."""
     return F.coalesce(F.sum(col(c).cast(MONEY)), F.lit(0).cast(MONEY)).cast(DoubleType())
 
 
-def money_sum_nullable(c: str | Column) -> Column:
-    """Exact sum to the cent as double; NULL when every value is NULL."""
-    return F.sum(col(c).cast(MONEY)).cast(DoubleType())
-
-
 def flag(cond: Column) -> Column:
     """1 where ``cond`` holds, else 0 (also when ``cond`` is NULL)."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
@@ -87,6 +66,6 @@ def no_nulls(df: DataFrame, columns: list[str] | None = None) -> Column:
     return cond
 
 
-def month_end(ts: str | Column) -> Column:
-    """Last day of the calendar month of a timestamp or date."""
-    return F.last_day(col(ts))
+def days_sql(start: str, end: str) -> str:
+    """The same fractional-day difference as DuckDB SQL text, for statements of query results."""
+    return f"(date_diff('microsecond', {start}, {end}) / 86400e6)"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.expressions import days, is_five_star, is_one_star, money_sum, no_nulls
+from emporium.functions.expressions import days, days_sql, is_five_star, is_one_star, money_sum, no_nulls
 from emporium.operators.geo import GEO_ITEM_DISTANCE_SQL, geo_item_distance
 from emporium.operators.matching import delivered_orders
 from emporium.sources.catalog import Catalog
@@ -157,9 +157,6 @@ def order_training_estimate(cat: Catalog, training: DataFrame | None = None) ->
 # compare each query with its statement.
 
 
-def _days_sql(a: str, b: str) -> str:
-    return f"(date_diff('microsecond', {a}, {b}) / 86400e6)"
-
 
 COMPLETE_DELIVERED_SQL = """
 SELECT * FROM shop_orders
@@ -172,10 +169,10 @@ WHERE order_status = 'delivered'
 
 ORDER_WAIT_TIME_SQL = f"""
 SELECT order_id,
-  {_days_sql('order_purchase_timestamp', 'order_delivered_customer_date')} AS wait_time,
-  {_days_sql('order_purchase_timestamp', 'order_estimated_delivery_date')} AS expected_wait_time,
-  CASE WHEN {_days_sql('order_estimated_delivery_date', 'order_delivered_customer_date')} > 0
-       THEN {_days_sql('order_estimated_delivery_date', 'order_delivered_customer_date')} ELSE 0.0 END
+  {days_sql('order_purchase_timestamp', 'order_delivered_customer_date')} AS wait_time,
+  {days_sql('order_purchase_timestamp', 'order_estimated_delivery_date')} AS expected_wait_time,
+  CASE WHEN {days_sql('order_estimated_delivery_date', 'order_delivered_customer_date')} > 0
+       THEN {days_sql('order_estimated_delivery_date', 'order_delivered_customer_date')} ELSE 0.0 END
     AS delay_vs_expected
 FROM ({COMPLETE_DELIVERED_SQL}) o
 """
@@ -244,6 +241,6 @@ WHERE t.wait_time IS NOT NULL AND t.expected_wait_time IS NOT NULL AND t.delay_v
 """
 
 ORDER_TRAINING_ESTIMATE_SQL = f"""
-SELECT t.*, {_days_sql('o.order_purchase_timestamp', 'o.order_estimated_delivery_date')} AS estimate_wait_time
+SELECT t.*, {days_sql('o.order_purchase_timestamp', 'o.order_estimated_delivery_date')} AS estimate_wait_time
 FROM ({ORDER_TRAINING_DATA_SQL}) t JOIN shop_orders o ON o.order_id = t.order_id
 """

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.expressions import days
+from emporium.functions.expressions import days, days_sql
 from emporium.operators.bridge_measures import review_shares, volume
 from emporium.operators.matching import MATCHING_TABLE_SQL, delivered_orders, matching_table
 from emporium.operators.orders import ORDER_REVIEW_SCORE_SQL, order_review_score
@@ -132,9 +132,6 @@ def seller_training_signed(cat: Catalog, bridge: DataFrame | None = None) -> Dat
 # compare each query with its statement.
 
 
-def _days_sql(a: str, b: str) -> str:
-    return f"(date_diff('microsecond', {a}, {b}) / 86400e6)"
-
 
 SELLER_FEATURES_SQL = "SELECT DISTINCT seller_id, seller_city, seller_state FROM sellers"
 
@@ -146,10 +143,10 @@ WHERE seller_id IS NOT NULL AND seller_zip_code_prefix IS NOT NULL
 
 SELLER_DELAY_WAIT_TIME_SQL = f"""
 SELECT i.seller_id,
-  CASE WHEN avg({_days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) > 0
-       THEN avg({_days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) ELSE 0.0 END
+  CASE WHEN avg({days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) > 0
+       THEN avg({days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) ELSE 0.0 END
     AS delay_to_carrier,
-  avg({_days_sql('o.order_purchase_timestamp', 'o.order_delivered_customer_date')}) AS wait_time
+  avg({days_sql('o.order_purchase_timestamp', 'o.order_delivered_customer_date')}) AS wait_time
 FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
 WHERE o.order_status = 'delivered'
 GROUP BY i.seller_id
@@ -157,16 +154,16 @@ GROUP BY i.seller_id
 
 SELLER_DELAY_SIGNED_SQL = f"""
 SELECT i.seller_id,
-  avg({_days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) AS delay_to_carrier,
-  avg({_days_sql('o.order_purchase_timestamp', 'o.order_delivered_customer_date')}) AS seller_wait_time
+  avg({days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) AS delay_to_carrier,
+  avg({days_sql('o.order_purchase_timestamp', 'o.order_delivered_customer_date')}) AS seller_wait_time
 FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
 GROUP BY i.seller_id
 """
 
 SELLER_ORDER_DELAY_SQL = f"""
 SELECT i.seller_id, i.order_id,
-  avg({_days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) AS delay_to_carrier,
-  avg({_days_sql('o.order_purchase_timestamp', 'o.order_delivered_customer_date')}) AS seller_wait_time
+  avg({days_sql('i.shipping_limit_date', 'o.order_delivered_carrier_date')}) AS delay_to_carrier,
+  avg({days_sql('o.order_purchase_timestamp', 'o.order_delivered_customer_date')}) AS seller_wait_time
 FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
 GROUP BY i.seller_id, i.order_id
 """

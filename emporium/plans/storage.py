@@ -11,7 +11,6 @@ them.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -129,7 +128,3 @@ def read_snapshot(spark: SparkSession, root: str, name: str, fmt: str = "parquet
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python's own file functions can use the path."""
     return path[len("file:") :] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)
