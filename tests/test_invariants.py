@@ -89,3 +89,15 @@ def test_filters_and_columns_reach_the_scan(cat001):
     assert "EqualTo(order_status,delivered)" in plan
     plan = metrics.value_frequencies(cat001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<review_score:int>" in plan
+
+
+def test_revenue_pivot_cells_equal_monthly_revenue(cat001):
+    revenue = {(r["year_delivery"], r["month_delivery"]): r["payment_value"] for r in metrics.monthly_revenue(cat001).collect()}
+    pivot = metrics.revenue_pivot(cat001).collect()
+    cells = {}
+    for row in pivot:
+        for key, value in row.asDict().items():
+            if key != "month_delivery" and value is not None:
+                cells[(int(key), row["month_delivery"])] = value
+    assert cells == revenue
+    assert [r["month_delivery"] for r in pivot] == sorted(r["month_delivery"] for r in pivot)
