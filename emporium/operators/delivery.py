@@ -1,8 +1,9 @@
-"""Delivery performance over time: seller lateness per month, delays per shopper state.
+"""Delivery and sales monitoring over time: seller lateness, delays per state, category sales.
 
-Both are monitoring tables built from the same timing columns as the feature
-tables. They group by a party and a delivery month, so a hot seller or state
-is split across months and combined map-side by partial aggregates.
+These monitoring tables use the same timing and money columns as the feature
+tables. They group by a party or category and a delivery month, so a hot
+seller, state or category is split across months and combined map-side by
+partial aggregates.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.expressions import days
+from emporium.functions.expressions import days, money_sum
 from emporium.operators.matching import delivered_orders
 from emporium.operators.orders import (
     COMPLETE_DELIVERED_SQL,
@@ -72,6 +73,30 @@ def state_delivery_delay(cat: Catalog) -> DataFrame:
     )
 
 
+def category_monthly_revenue(cat: Catalog) -> DataFrame:
+    """Per English category and delivery month: items, orders, item revenue and freight.
+
+    Over items of delivered orders with a delivery date whose product has a
+    translated category; repeated rows count each time and money is summed
+    exactly to the cent. Months without sales of a category are absent.
+    """
+    orders = delivered_orders(cat["shop_orders"]).select("order_id", "order_delivered_customer_date").filter(
+        F.col("order_delivered_customer_date").isNotNull()
+    )
+    items = cat["order_items"].select("order_id", "product_id", "price", "freight_value")
+    names = cat["category_names"].select("product_category_name", F.col("product_category_name_english").alias("category"))
+    products = cat["products"].select("product_id", "product_category_name").join(
+        F.broadcast(names), "product_category_name"
+    )
+    rows = items.join(orders, "order_id").join(products, "product_id")
+    return rows.groupBy("category", _month_end("order_delivered_customer_date").alias("month_end")).agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count_distinct("order_id").alias("n_orders"),
+        money_sum("price").alias("revenue"),
+        money_sum("freight_value").alias("freight"),
+    )
+
+
 # The same results as DuckDB SQL over the tables (as views of their names); tests
 # compare each query with its statement.
 
@@ -102,3 +127,17 @@ JOIN shoppers s ON s.customer_id = o.customer_id
 LEFT JOIN ({ORDER_DISTANCE_SQL}) d ON d.order_id = o.order_id
 GROUP BY 1, 2
 """
+
+
+CATEGORY_MONTHLY_REVENUE_SQL = """
+SELECT c.product_category_name_english AS category, last_day(CAST(o.order_delivered_customer_date AS DATE)) AS month_end,
+  count(*) AS n_items, count(DISTINCT i.order_id) AS n_orders,
+  CAST(coalesce(sum(CAST(i.price AS DECIMAL(18, 2))), 0) AS DOUBLE) AS revenue,
+  CAST(coalesce(sum(CAST(i.freight_value AS DECIMAL(18, 2))), 0) AS DOUBLE) AS freight
+FROM order_items i
+JOIN shop_orders o ON o.order_id = i.order_id
+JOIN products p ON p.product_id = i.product_id
+JOIN category_names c ON c.product_category_name = p.product_category_name
+WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -238,6 +238,10 @@ def state_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.state_delivery_delay(_cat(spark, tables_dir))
 
 
+def category_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.category_monthly_revenue(_cat(spark, tables_dir))
+
+
 # Profiles and data quality
 
 
