@@ -39,7 +39,9 @@ def test_feature_tables_rerun_replaces_each_table_whole(spark, cat001):
 
 def _chunks(df, n=4):
     keyed = df.withColumn("_k", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)))
-    return [keyed.filter(F.col("_k") == k).drop("_k") for k in (2, 0, 3, 1)]
+    # Arrival order unrelated to time: odd chunks first, then even ones.
+    order = [*range(1, n, 2), *range(0, n, 2)]
+    return [keyed.filter(F.col("_k") == k).drop("_k") for k in order]
 
 
 def test_wait_time_stream_survives_restarts(spark, cat001):
@@ -72,3 +74,22 @@ def test_monthly_streams_match_batch_after_restarts(spark, cat001):
         F.count("review_score").alias("n_reviews"), F.avg("review_score").alias("review_score")
     )
     assert rows_equal(spark_rows(scores), spark_rows(batch)) is None
+
+
+def test_wait_time_stream_stopped_mid_backlog_resumes_exactly(spark, cat001):
+    import time
+
+    base = _scratch()
+    source, out, ckpt = f"{base}/src", f"{base}/out", f"{base}/ckpt"
+    for chunk in _chunks(cat001["shop_orders"], n=6):
+        chunk.write.mode("append").parquet(source)
+    query = streams.delivered_orders_stream(
+        spark, source, out, ckpt, max_files_per_trigger=1, trigger={"processingTime": "1 second"}
+    )
+    deadline = time.time() + 120
+    while query.lastProgress is None and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    streams.delivered_orders_stream(spark, source, out, ckpt).awaitTermination()
+    problem = rows_equal(spark_rows(streams.read_appended(spark, out)), spark_rows(orders.order_wait_time(cat001)))
+    assert problem is None, problem
