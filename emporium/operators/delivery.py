@@ -1,9 +1,9 @@
-"""Delivery and sales monitoring over time: seller lateness, delays per state, category sales.
+"""Delivery and sales monitoring over time: seller lateness, delays per state, category sales, repeat buyers.
 
 These monitoring tables use the same timing and money columns as the feature
-tables. They group by a party or category and a delivery month, so a hot
-seller, state or category is split across months and combined map-side by
-partial aggregates.
+tables. They group by a party or category and a month, so a hot seller,
+state or category is split across months and combined map-side by partial
+aggregates.
 """
 
 from __future__ import annotations
@@ -97,6 +97,31 @@ def category_monthly_revenue(cat: Catalog) -> DataFrame:
     )
 
 
+
+def repeat_buyer_share(cat: Catalog) -> DataFrame:
+    """Per purchase month: orders, persons buying, and persons who had bought before.
+
+    A person is a ``customer_unique_id`` (one person may hold many shopper
+    ids); orders of any status count, and orders whose shopper is unknown drop
+    out. A person is a repeat buyer in a month when one of their orders that
+    month was placed after their first purchase ever. The first purchase per
+    person is a partial aggregate; joining it back on the person is left to
+    adaptive execution, which splits a very active person's rows.
+    """
+    orders = cat["shop_orders"].select("order_id", "customer_id", "order_purchase_timestamp")
+    persons = cat["shoppers"].select("customer_id", "customer_unique_id")
+    rows = orders.join(persons, "customer_id")
+    first = rows.groupBy("customer_unique_id").agg(F.min("order_purchase_timestamp").alias("_first"))
+    flagged = rows.join(first, "customer_unique_id").withColumn(
+        "_repeat", F.when(F.col("order_purchase_timestamp") > F.col("_first"), F.col("customer_unique_id"))
+    )
+    per_month = flagged.groupBy(_month_end("order_purchase_timestamp").alias("month_end")).agg(
+        F.count_distinct("order_id").alias("n_orders"),
+        F.count_distinct("customer_unique_id").alias("n_persons"),
+        F.count_distinct("_repeat").alias("n_repeat_persons"),
+    )
+    return per_month.withColumn("share_repeat_persons", F.col("n_repeat_persons") / F.col("n_persons"))
+
 # The same results as DuckDB SQL over the tables (as views of their names); tests
 # compare each query with its statement.
 
@@ -141,3 +166,19 @@ JOIN category_names c ON c.product_category_name = p.product_category_name
 WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+REPEAT_BUYER_SHARE_SQL = """
+WITH r AS (
+  SELECT o.order_id, s.customer_unique_id AS person, o.order_purchase_timestamp AS ts
+  FROM shop_orders o JOIN shoppers s ON s.customer_id = o.customer_id
+),
+f AS (SELECT person, min(ts) AS first_ts FROM r GROUP BY person),
+m AS (
+  SELECT last_day(CAST(r.ts AS DATE)) AS month_end,
+    count(DISTINCT r.order_id) AS n_orders,
+    count(DISTINCT r.person) AS n_persons,
+    count(DISTINCT CASE WHEN r.ts > f.first_ts THEN r.person END) AS n_repeat_persons
+  FROM r JOIN f ON f.person = r.person GROUP BY 1
+)
+SELECT *, n_repeat_persons / n_persons AS share_repeat_persons FROM m
+"""

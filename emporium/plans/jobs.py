@@ -242,6 +242,10 @@ def category_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.category_monthly_revenue(_cat(spark, tables_dir))
 
 
+def repeat_buyer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.repeat_buyer_share(_cat(spark, tables_dir))
+
+
 # Profiles and data quality
 
 
