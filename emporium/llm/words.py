@@ -149,6 +149,22 @@ def word_ranges(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, np.flatnonzero(ends), np.searchsorted(first, texts.offsets)
 
 
+def class_runs(texts: Texts, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts and ends of maximal runs of one byte class other than 0, and the runs' offsets by row.
+
+    ``classes`` has the class of each of the 256 bytes. Runs never cross rows.
+    """
+    code = classes[texts.data]
+    change = np.ones(len(code) + 1, dtype=bool)
+    np.not_equal(code[1:], code[:-1], out=change[1:-1])
+    change[texts.offsets] = True
+    edges = np.flatnonzero(change)
+    starts, ends = edges[:-1], edges[1:]
+    keep = code[starts] != 0
+    starts, ends = starts[keep], ends[keep]
+    return starts, ends, np.searchsorted(starts, texts.offsets)
+
+
 def words_of(texts: Texts, lower: bool = False) -> Words:
     """All words of a block; ``lower`` reads A-Z as a-z."""
     starts, ends, row_offsets = word_ranges(texts)
