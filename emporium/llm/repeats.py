@@ -10,7 +10,7 @@ the others, at the rims of repeated passages, enter the suffix array: sampled
 splitters deal them out by their leading bytes, each range is sorted, and
 neighbours are compared, also across the ranges' boundaries.
 
-Equal texts are worked on once. Distinct texts are written in buckets by key, so
+Equal texts are worked on once; a text is known by a 64-bit hash. Distinct texts are written in buckets by key, so
 later joins move only positions, never texts.
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.tables import stored
-from emporium.llm.words import Texts, blocks, hash_prefixes, hash_ranges, mix
+from emporium.llm.words import Texts, blocks, hash_prefixes, hash_ranges
 from emporium.plans.storage import scratch_dir
 
 LENGTH = 200
 GRAM = 32
 _GRAMS = LENGTH - GRAM + 1
 _BLOCK = 1 << 20
+#: Texts and suffixes sampled for each range of the suffix array.
+SAMPLED_TEXTS = 16
+SAMPLED_SUFFIXES = 64
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -109,7 +112,7 @@ def _all_stretches(texts: DataFrame) -> DataFrame:
                     }
                 )
 
-    schema = "key binary, copies long, start long, windows long, gram long, span long, again boolean"
+    schema = "key long, copies long, start long, windows long, gram long, span long, again boolean"
     return texts.select("key", "copies", "text").mapInArrow(run, schema)
 
 
@@ -138,8 +141,25 @@ def _leading_bytes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (value ^ np.uint64(1 << 63)).view(np.int64)
 
 
-def _open_suffixes(texts: DataFrame) -> DataFrame:
-    """``lead`` and ``rest`` (all ``LENGTH`` bytes hashed) of the suffixes to compare; ``settled`` ones are known repeats."""
+def _ranges(columns: Sequence[np.ndarray], splitters: np.ndarray) -> np.ndarray:
+    """Number of splitters (rows in ascending order) at or before each row of ``columns``."""
+    low = np.searchsorted(splitters[:, 0], columns[0], side="left")
+    high = np.searchsorted(splitters[:, 0], columns[0], side="right")
+    if len(columns) == 1:
+        return high
+    for value in np.unique(low[low < high]):
+        tied = np.flatnonzero((low == value) & (low < high))
+        low[tied] += _ranges([c[tied] for c in columns[1:]], splitters[value : high[tied[0]], 1:])
+    return low
+
+
+def _open_suffixes(texts: DataFrame, splitters: np.ndarray) -> DataFrame:
+    """The suffixes to compare, with the range between the splitters to which each belongs.
+
+    ``lead`` is the first eight bytes, ``rest`` a hash of all ``LENGTH``;
+    ``settled`` suffixes are known repeats.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(splitters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in blocks(batches, "text", _BLOCK):
@@ -156,22 +176,36 @@ def _open_suffixes(texts: DataFrame) -> DataFrame:
                 own = np.repeat(owner[low:high], n)
                 place = np.repeat(start[low:high], n) + step
                 at = place + block.offsets[own]
+                lead = _leading_bytes(block.data, at)
+                rest = hash_ranges(sums, at, at + LENGTH).view(np.int64)
+                key = rows.column("key").to_numpy()[own]
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "lead": pa.array(_leading_bytes(block.data, at)),
-                        "rest": pa.array(hash_ranges(sums, at, at + LENGTH).view(np.int64)),
-                        "key": rows.column("key").take(pa.array(own)),
+                        "range": pa.array(_ranges([lead, rest, key], shared.value).astype(np.int32)),
+                        "lead": pa.array(lead),
+                        "rest": pa.array(rest),
+                        "key": pa.array(key),
                         "start": pa.array(place),
                         "settled": pa.array(np.repeat(whole[low:high], n)),
                     }
                 )
 
     return texts.select("key", "text", "stretches").mapInArrow(
-        run, "lead long, rest long, key binary, start long, settled boolean"
+        run, "range int, lead long, rest long, key long, start long, settled boolean"
     )
 
 
-def _repeated_suffixes(suffixes: DataFrame) -> DataFrame:
+def _splitters(texts: DataFrame, ranges: int) -> np.ndarray:
+    """Splitters of the suffixes' order, from those of a hashed sample of the texts."""
+    enough = SAMPLED_TEXTS * ranges / max(1, texts.count())
+    chosen = texts.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(min(1, enough) * (1 << 20)))
+    suffixes = _open_suffixes(chosen, np.empty((0, 3), np.int64)).select("lead", "rest", "key")
+    sample = suffixes.orderBy(F.xxhash64("key", "rest")).limit(SAMPLED_SUFFIXES * ranges).toPandas()
+    ordered = sample.sort_values(["lead", "rest", "key"]).to_numpy(np.int64)
+    return ordered[np.linspace(0, len(ordered), ranges, endpoint=False, dtype=int)[1:]] if len(ordered) else ordered
+
+
+def _repeated_suffixes(suffixes: DataFrame, ranges: int) -> DataFrame:
     """``key`` and ``start`` of the unsettled suffixes that equal another one.
 
     The order is split also within equal suffixes, so a passage of a third of
@@ -209,8 +243,8 @@ def _repeated_suffixes(suffixes: DataFrame) -> DataFrame:
         if held is not None:
             yield from out(held, np.array([held_same]), np.array([True]))
 
-    ordered = suffixes.repartitionByRange("lead", "rest", "key", "start").sortWithinPartitions("lead", "rest", "key", "start")
-    schema = "lead long, rest long, key binary, start long, settled boolean, same boolean, edge boolean"
+    ordered = suffixes.repartitionById(ranges, "range").sortWithinPartitions("lead", "rest")
+    schema = "lead long, rest long, key long, start long, settled boolean, same boolean, edge boolean"
     compared = stored(ordered.select(*names).mapInArrow(run, schema), "repeat-suffixes")
     edges = compared.where("edge")
     across = edges.groupBy("lead", "rest").agg(F.count("*").alias("edges")).where("edges > 1")
@@ -260,7 +294,7 @@ def _removal(texts: DataFrame) -> DataFrame:
                 }
             )
 
-    schema = "key binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
+    schema = "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
     return texts.select("key", "copies", "text", "stretches", "starts").mapInArrow(run, schema)
 
 
@@ -277,11 +311,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     added = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select(*[c for c in docs.columns if c not in added], F.unhex(F.md5(text)).alias("_key"))
+    keyed = docs.select(*[c for c in docs.columns if c not in added], F.xxhash64(text).alias("_key"))
     name = f"repeat_texts_{uuid.uuid4().hex}"
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        docs.select(F.unhex(F.md5(text)).alias("key"), text.alias("text"))
+        docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
         .repartition(count, "key")
         .groupBy("key")
         .agg(F.count("*").alias("copies"), F.first("text").alias("text"))
@@ -292,7 +326,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = spark.table(name)
     found = stored(_stretch_table(texts.where(F.octet_length("text") >= LENGTH)), "repeat-stretches")
     to_compare = found.where(F.exists("stretches", lambda s: s["open"]))
-    starts = _repeated_suffixes(_open_suffixes(texts.join(to_compare, "key")))
+    to_compare = texts.join(to_compare, "key")
+    starts = _repeated_suffixes(_open_suffixes(to_compare, _splitters(to_compare, count)), count)
     starts = stored(starts.groupBy("key").agg(F.collect_list("start").alias("starts")), "repeat-starts")
     results = _removal(texts.join(found, "key", "left").join(starts, "key", "left")).withColumnRenamed("key", "_key")
     return keyed.join(results, "_key").drop("_key")
