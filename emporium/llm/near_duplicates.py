@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
-from emporium.llm.tables import stored
+from emporium.llm.tables import stored, whole_groups
 from emporium.llm.words import Texts, blocks, mix, word_runs, words_of
 
 SHINGLE_WORDS = 4
@@ -127,29 +127,6 @@ def _tiles(members: Column, node: str) -> Column:
     return F.transform(other, lambda b: F.least(own, b) * blocks_ + F.greatest(own, b))
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Tables of whole groups with the groups' offsets; the rows come sorted by columns ``key`` and ``tile``."""
-    kept: list[pa.RecordBatch] = []
-
-    def starts(table: pa.Table) -> np.ndarray:
-        key, tile = (table.column(c).to_numpy() for c in ("key", "tile"))
-        new = (key[1:] != key[:-1]) | (tile[1:] != tile[:-1])
-        return np.concatenate(([0], np.flatnonzero(new) + 1))
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        kept.append(batch)
-        table = pa.Table.from_batches(kept)
-        offsets = starts(table)
-        if len(offsets) > 1:
-            yield table.slice(0, offsets[-1]), offsets
-            kept = table.slice(offsets[-1]).combine_chunks().to_batches()
-    if kept:
-        table = pa.Table.from_batches(kept)
-        yield table, np.append(starts(table), table.num_rows)
-
-
 def _local_components(linked: np.ndarray) -> np.ndarray:
     """For each member the least member it is connected with, from a symmetric matrix of links."""
     label = np.arange(len(linked))
@@ -166,7 +143,7 @@ def _links_in_groups(grouped: DataFrame, value: str, links: Callable[[pa.Array],
     """Compare the members of every (``key``, ``tile``) and return a link from each to the least it is connected with."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, offsets in _whole_groups(batches):
+        for table, offsets in whole_groups(batches, ("key", "tile")):
             nodes = table.column("node").to_numpy()
             values = table.column(value).combine_chunks()
             left, right = [], []

@@ -5,10 +5,13 @@ them are a repeat. Sorting the suffixes at every byte would move two hundred
 times the corpus, so most are settled before. Every window of ``LENGTH`` bytes
 has a least hashed gram, which equal windows share; neighbouring windows with
 the same gram form a stretch. Stretches whose gram occurs nowhere else hold no
-repeat, and stretches found twice as a whole are all repeat. Only the windows of
-the others, at the rims of repeated passages, enter the suffix array: sampled
-splitters deal them out by their leading bytes, each range is sorted, and
-neighbours are compared, also across the ranges' boundaries.
+repeat, and stretches found twice as a whole are all repeat. Only the others, at
+the rims of repeated passages, are compared suffix by suffix. Stretches that
+share a gram meet in one task, which sorts their suffixes. Where a gram has too
+many different stretches for that, as at the rim of a passage that much of the
+corpus quotes, its suffixes enter a common suffix array: sampled splitters deal
+them out by their leading bytes, each range is sorted, and neighbours are
+compared, also across the ranges' boundaries.
 
 Equal texts are worked on once; a text is known by a 64-bit hash. Distinct texts are written in buckets by key, so
 later joins move only positions, never texts.
@@ -25,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.tables import stored
-from emporium.llm.words import Texts, blocks, hash_prefixes, hash_ranges
+from emporium.llm.tables import stored, whole_groups
+from emporium.llm.words import Texts, blocks, hash_prefixes, hash_ranges, repeated
 from emporium.plans.storage import scratch_dir
 
 LENGTH = 200
@@ -36,6 +39,8 @@ _BLOCK = 1 << 20
 #: Texts and suffixes sampled for each range of the suffix array.
 SAMPLED_TEXTS = 16
 SAMPLED_SUFFIXES = 64
+#: Different stretches of one gram that are compared in one task.
+GRAM_STRETCHES = 2048
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -116,23 +121,97 @@ def _all_stretches(texts: DataFrame) -> DataFrame:
     return texts.select("key", "copies", "text").mapInArrow(run, schema)
 
 
-def _stretch_table(texts: DataFrame) -> DataFrame:
-    """Per text the stretches that matter: ``whole`` ones are repeats, windows of ``open`` ones are to be compared."""
-    every = _all_stretches(texts).withColumn("pick", F.xxhash64("key", "start"))
+def _stretch_table(texts: DataFrame, gram_stretches: int) -> DataFrame:
+    """Per text the stretches that matter.
+
+    ``whole`` ones are repeats, and ``open`` ones are to be compared suffix by
+    suffix; those with more than ``gram_stretches`` others are ``crowded``.
+    """
+    every = _all_stretches(texts)
+    pick = F.xxhash64("key", "start")
     spans = every.groupBy("gram", "span").agg(
-        F.sum("copies").alias("found"), F.min("pick").alias("least_pick"), F.max("again").alias("any_again")
+        F.sum("copies").alias("found"), F.min(pick).alias("least_pick"), F.max("again").alias("any_again")
     )
     grams = spans.groupBy("gram").agg(F.count("*").alias("spans"))
     matter = spans.join(grams, "gram").where("found > 1 OR spans > 1 OR any_again")
     whole = F.col("found") > 1
     # Of equal stretches one is compared with the others of the same gram.
-    compare = ((F.col("spans") > 1) | F.col("any_again")) & (F.col("pick") == F.col("least_pick"))
-    kept = every.join(matter, ["gram", "span"]).select("key", "start", "windows", whole.alias("whole"), compare.alias("open"))
+    is_open = ((F.col("spans") > 1) | F.col("any_again")) & (pick == F.col("least_pick"))
+    crowded = F.col("spans") > gram_stretches
+    kept = every.select("gram", "span", "key", "start", "windows").join(matter, ["gram", "span"])
+    kept = kept.select(
+        "key", "start", "windows", "gram", whole.alias("whole"), is_open.alias("open"), crowded.alias("crowded")
+    )
     return kept.where("whole OR open").groupBy("key").agg(
-        F.collect_list(F.struct("start", "windows", "whole", "open")).alias("stretches")
+        F.collect_list(F.struct("start", "windows", "gram", "whole", "open", "crowded")).alias("stretches")
     )
 
 
+def _lists(rows: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Row and fields of every stretch in a batch."""
+    lists = rows.column("stretches").fill_null([])
+    fields = lists.type.value_type
+    values = lists.flatten().flatten()
+    owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    return owner, {fields[i].name: v.to_numpy(zero_copy_only=False) for i, v in enumerate(values)}
+
+
+def _open_stretches(texts: DataFrame) -> DataFrame:
+    """The bytes of the stretches to compare with those of the same gram."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in blocks(batches, "text", _BLOCK):
+            owner, found = _lists(rows)
+            chosen = np.flatnonzero(found["open"] & ~found["crowded"].astype(bool))
+            start, windows = found["start"][chosen], found["windows"][chosen]
+            low = block.offsets[owner[chosen]] + start
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "gram": pa.array(found["gram"][chosen]),
+                    "key": rows.column("key").take(pa.array(owner[chosen])),
+                    "start": pa.array(start),
+                    "settled": pa.array(found["whole"][chosen].astype(bool)),
+                    "bytes": pa.array(
+                        [block.data[a : a + n + LENGTH - 1].tobytes() for a, n in zip(low, windows)], pa.binary()
+                    ),
+                }
+            )
+
+    return texts.select("key", "text", "stretches").mapInArrow(
+        run, "gram long, key long, start long, settled boolean, bytes binary"
+    )
+
+
+def _repeated_in_grams(open_stretches: DataFrame) -> DataFrame:
+    """``key``, ``start`` and ``windows`` of the runs of unsettled suffixes that equal another one of their gram."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, _ in whole_groups(batches, ["gram"]):
+            data = pa.array(table.column("bytes").to_pylist(), pa.large_binary())
+            offsets = np.frombuffer(data.buffers()[1], np.int64)[: len(data) + 1]
+            sums = hash_prefixes(np.frombuffer(data.buffers()[2], np.uint8)[: offsets[-1]], lower=False)
+            windows = np.diff(offsets) - LENGTH + 1
+            owner = np.repeat(np.arange(len(windows)), windows)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+            at = place + offsets[owner]
+            same = repeated(hash_ranges(sums, at, at + LENGTH)) & ~table.column("settled").to_numpy()[owner]
+            joined = np.zeros(len(same) + 1, dtype=bool)
+            joined[1:-1] = same[1:] & same[:-1] & (owner[1:] == owner[:-1])
+            first = np.flatnonzero(same & ~joined[:-1])
+            last = np.flatnonzero(same & ~joined[1:])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(table.column("key").to_numpy()[owner[first]]),
+                    pa.array(table.column("start").to_numpy()[owner[first]] + place[first]),
+                    pa.array(last - first + 1),
+                ],
+                names=["key", "start", "windows"],
+            )
+
+    sorted_ = open_stretches.repartition("gram").sortWithinPartitions("gram")
+    return sorted_.mapInArrow(run, "key long, start long, windows long")
+
+
 def _leading_bytes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The first eight bytes of each suffix as a number in the order of the bytes."""
     value = np.zeros(len(places), dtype=np.uint64)
@@ -163,10 +242,9 @@ def _open_suffixes(texts: DataFrame, splitters: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in blocks(batches, "text", _BLOCK):
-            lists = rows.column("stretches")
-            owner = np.repeat(np.arange(block.rows), np.diff(lists.offsets.to_numpy()))
-            start, windows, whole, is_open = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
-            owner, start, windows, whole = (x[is_open] for x in (owner, start, windows, whole))
+            owner, found = _lists(rows)
+            chosen = np.flatnonzero(found["open"] & found["crowded"])
+            owner, start, windows, whole = (x[chosen] for x in (owner, *map(found.get, ("start", "windows", "whole"))))
             sums = hash_prefixes(block.data, lower=False)
             # A few stretches at a time: a window takes more room here than a byte of text.
             cuts = np.searchsorted(np.cumsum(windows), np.arange(0, windows.sum(), _BLOCK // 4))
@@ -186,7 +264,7 @@ def _open_suffixes(texts: DataFrame, splitters: np.ndarray) -> DataFrame:
                         "rest": pa.array(rest),
                         "key": pa.array(key),
                         "start": pa.array(place),
-                        "settled": pa.array(np.repeat(whole[low:high], n)),
+                        "settled": pa.array(np.repeat(whole[low:high].astype(bool), n)),
                     }
                 )
 
@@ -267,13 +345,8 @@ def _removal(texts: DataFrame) -> DataFrame:
             size = np.diff(block.offsets)
             copied = np.flatnonzero((rows.column("copies").to_numpy() > 1) & (size >= LENGTH))
             mark(copied, np.zeros(len(copied), np.int64), size[copied] - LENGTH + 1)
-            lists = rows.column("stretches").fill_null([])
-            owner = np.repeat(np.arange(block.rows), np.diff(lists.offsets.to_numpy()))
-            start, windows, whole, _ = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
-            mark(owner[whole], start[whole], windows[whole])
-            lists = rows.column("starts").fill_null([])
-            start = lists.flatten().to_numpy()
-            mark(np.repeat(np.arange(block.rows), np.diff(lists.offsets.to_numpy())), start, np.ones_like(start))
+            owner, found = _lists(rows)
+            mark(owner, found["start"], found["windows"])
 
             gone = np.cumsum(cover[:-1]) > 0
             begins = gone.copy()
@@ -295,10 +368,10 @@ def _removal(texts: DataFrame) -> DataFrame:
             )
 
     schema = "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return texts.select("key", "copies", "text", "stretches", "starts").mapInArrow(run, schema)
+    return texts.select("key", "copies", "text", "stretches").mapInArrow(run, schema)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, gram_stretches: int = GRAM_STRETCHES) -> DataFrame:
     """All columns of ``docs`` with what remains of each text.
 
     Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs),
@@ -320,16 +393,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.count("*").alias("copies"), F.first("text").alias("text"))
         .write.bucketBy(count, "key")
+        .option("compression", "zstd")
         .option("path", scratch_dir(spark, "repeat-texts"))
         .saveAsTable(name)
     )
     texts = spark.table(name)
-    found = stored(_stretch_table(texts.where(F.octet_length("text") >= LENGTH)), "repeat-stretches")
-    to_compare = found.where(F.exists("stretches", lambda s: s["open"]))
-    to_compare = texts.join(to_compare, "key")
-    starts = _repeated_suffixes(_open_suffixes(to_compare, _splitters(to_compare, count)), count)
-    starts = stored(starts.groupBy("key").agg(F.collect_list("start").alias("starts")), "repeat-starts")
-    results = _removal(texts.join(found, "key", "left").join(starts, "key", "left")).withColumnRenamed("key", "_key")
+    found = stored(
+        _stretch_table(texts.where(F.octet_length("text") >= LENGTH), gram_stretches), "repeat-stretches"
+    )
+    few = found.where(F.exists("stretches", lambda s: s["open"] & ~s["crowded"]))
+    repeats = _repeated_in_grams(_open_stretches(texts.join(few, "key")))
+    crowded = texts.join(found.where(F.exists("stretches", lambda s: s["open"] & s["crowded"])), "key")
+    single = _repeated_suffixes(_open_suffixes(crowded, _splitters(crowded, count)), count)
+    whole = found.select("key", F.explode(F.filter("stretches", lambda s: s["whole"])).alias("s"))
+    removed = whole.select("key", "s.start", "s.windows").union(repeats).union(single.withColumn("windows", F.lit(1)))
+    removed = stored(
+        removed.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("stretches")), "repeat-removed"
+    )
+    results = _removal(texts.join(removed, "key", "left")).withColumnRenamed("key", "_key")
     return keyed.join(results, "_key").drop("_key")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.tables import stored
-from emporium.llm.words import Texts, blocks, hash_prefixes, hash_ranges, mix, word_runs, words_of
+from emporium.llm.words import Texts, blocks, hash_prefixes, hash_ranges, mix, repeated, word_runs, words_of
 
 #: Words in the windows whose repeats are counted.
 WINDOW_WORDS = 8
@@ -88,13 +88,6 @@ def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(places, offsets))
 
 
-def _repeated(hashes: np.ndarray) -> np.ndarray:
-    """Which values occur more than once."""
-    ordered = np.sort(hashes)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    return np.isin(hashes, twice) if len(twice) else np.zeros(len(hashes), dtype=bool)
-
-
 def _in_row(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Hashes that are equal only within one row."""
     rows = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
@@ -107,7 +100,7 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     n_words = np.diff(words.row_offsets)
 
     runs, run_offsets = word_runs(words, WINDOW_WORDS)
-    repeated = np.flatnonzero(_repeated(_in_row(runs, run_offsets)))
+    repeated = np.flatnonzero(repeated(_in_row(runs, run_offsets)))
     rows = np.searchsorted(run_offsets, repeated, side="right") - 1
     first_words = repeated - run_offsets[rows] + words.row_offsets[rows]
     cover = np.zeros(len(words.hashes) + 1, dtype=np.int64)

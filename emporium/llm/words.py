@@ -187,3 +187,10 @@ def word_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         runs += words.hashes[place : place + len(runs)]
     keep = np.arange(offsets[-1]) + np.repeat(words.row_offsets[:-1] - offsets[:-1], counts)
     return mix(runs[keep]), offsets
+
+
+def repeated(hashes: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    ordered = np.sort(hashes)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    return np.isin(hashes, twice) if len(twice) else np.zeros(len(hashes), dtype=bool)
