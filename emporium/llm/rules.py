@@ -100,9 +100,9 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     n_words = np.diff(words.row_offsets)
 
     runs, run_offsets = word_runs(words, WINDOW_WORDS)
-    repeated = np.flatnonzero(repeated(_in_row(runs, run_offsets)))
-    rows = np.searchsorted(run_offsets, repeated, side="right") - 1
-    first_words = repeated - run_offsets[rows] + words.row_offsets[rows]
+    again = np.flatnonzero(repeated(_in_row(runs, run_offsets)))
+    rows = np.searchsorted(run_offsets, again, side="right") - 1
+    first_words = again - run_offsets[rows] + words.row_offsets[rows]
     cover = np.zeros(len(words.hashes) + 1, dtype=np.int64)
     np.add.at(cover, first_words, 1)
     np.add.at(cover, first_words + WINDOW_WORDS, -1)
