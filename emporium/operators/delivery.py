@@ -44,7 +44,8 @@ def seller_monthly_lateness(cat: Catalog) -> DataFrame:
     rows = items.join(orders, "order_id")
     carrier, limit = F.col("order_delivered_carrier_date"), F.col("shipping_limit_date")
     late_handover = F.when(carrier.isNotNull(), (carrier > limit).cast("int"))
-    late_delivery = (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).cast("int")
+    delivered, promised = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    late_delivery = (delivered.cast("date") > promised.cast("date")).cast("int")
     return rows.groupBy("seller_id", _month_end("order_delivered_customer_date").alias("month_end")).agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count_distinct("order_id").alias("n_orders"),
@@ -131,7 +132,7 @@ SELECT i.seller_id, last_day(CAST(o.order_delivered_customer_date AS DATE)) AS m
   avg(CASE WHEN o.order_delivered_carrier_date IS NOT NULL
            THEN CASE WHEN o.order_delivered_carrier_date > i.shipping_limit_date THEN 1 ELSE 0 END END)
     AS share_late_handover,
-  avg(CASE WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1 ELSE 0 END)
+  avg(CASE WHEN CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE) THEN 1 ELSE 0 END)
     AS share_late_delivery,
   avg(date_diff('microsecond', i.shipping_limit_date, o.order_delivered_carrier_date) / 86400e6) AS avg_handover_delay
 FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id

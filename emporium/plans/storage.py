@@ -50,8 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def tables_root(spark: SparkSession) -> str:
-    """Folder for written tables: this library's area of Spark's warehouse folder."""
-    return _join(spark.conf.get(WAREHOUSE_CONF), "emporium")
+    """Folder for written tables: this library's area of Spark's warehouse folder.
+
+    On a cluster, Spark's default for that folder lies on each machine's own
+    disk, where tables would be incomplete, so it has to be set.
+    """
+    warehouse = spark.conf.get(WAREHOUSE_CONF)
+    if not _is_local(spark) and warehouse.startswith(("file:", "/")) and warehouse.rstrip("/").endswith("spark-warehouse"):
+        raise RuntimeError(f"set {WAREHOUSE_CONF} to a shared folder before running this job")
+    return _join(warehouse, "emporium")
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:

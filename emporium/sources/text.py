@@ -65,6 +65,7 @@ def _csv_reader(spark: SparkSession, sep: str, multiline: bool):
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)  # a file whose columns stand in another order fails
     )
 
 
