@@ -83,6 +83,12 @@ def _lookup(values: dict[int, float], leaf: Column) -> Column:
     return F.coalesce(F.element_at(mapping, leaf), F.lit(0.0))
 
 
+def _drawn(seed: int, share: float) -> Column:
+    """Whether a round's sample has a row, by its values and the seed, so partitions don't matter."""
+    draw = F.pmod(F.xxhash64(vector_to_array("_x"), "_y", F.lit(seed)), F.lit(1 << 20))
+    return draw < F.lit(int(share * (1 << 20)))
+
+
 def fit_huber_boosting(
     train: DataFrame,
     params: HuberBoostingParams | None = None,
@@ -105,7 +111,7 @@ def fit_huber_boosting(
         delta = state.agg(F.percentile_approx(F.abs(residual), p.alpha, QUANTILE_ACCURACY).alias("d")).first()["d"]
         delta = float(delta)
         clipped = F.when(residual > delta, F.lit(delta)).when(residual < -delta, F.lit(-delta)).otherwise(residual)
-        in_bag = state.filter(F.rand(p.seed + m) < F.lit(p.subsample)).withColumn("_g", clipped)
+        in_bag = state.filter(_drawn(p.seed + m, p.subsample)).withColumn("_g", clipped)
         forest = RandomForestRegressor(
             featuresCol="_x",
             labelCol="_g",
