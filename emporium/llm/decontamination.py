@@ -59,6 +59,17 @@ def _halves(buckets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return table.reshape(-1, HALF_PASSAGE), line_offsets
 
 
+def _places(vectors: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Sum of the vectors of each line's buckets, some lines at a time so that they stay in the processor's cache."""
+    out = np.empty((len(lines), vectors.shape[1]), dtype=vectors.dtype)
+    for low in range(0, len(lines), 1024):
+        part, sums = lines[low : low + 1024], out[low : low + 1024]
+        sums[:] = vectors[part[:, 0]]
+        for column in part.T[1:]:
+            sums += vectors[column]
+    return out
+
+
 def _summed_by_bucket(docs: DataFrame, columns: int, add) -> np.ndarray:
     """Sum over all documents of a (BUCKETS, columns) table that ``add`` fills for each block of texts."""
     names = [f"v{i}" for i in range(columns)]
@@ -97,7 +108,7 @@ def latent_space(docs: DataFrame) -> np.ndarray:
 
     def project(sums: np.ndarray, terms: np.ndarray, offsets: np.ndarray) -> None:
         passages, _ = _halves(_buckets(terms), offsets)
-        places = shared.value[passages].sum(axis=1)
+        places = _places(shared.value, passages)
         flat = passages.ravel()
         for k in range(DIMENSIONS):
             sums[:, k] += np.bincount(flat, np.repeat(places[:, k], HALF_PASSAGE), BUCKETS + 1)[:BUCKETS]
@@ -172,9 +183,9 @@ def _search(docs: DataFrame, space: np.ndarray, items: Items) -> DataFrame:
         for rows, texts in blocks(batches, "text"):
             terms, offsets = terms_of(texts)
             halves, lines = _halves(_buckets(terms), offsets)
-            sums = vectors[halves].sum(axis=1)
+            sums = _places(vectors, halves)
             row = np.repeat(np.arange(texts.rows), np.diff(lines))
-            sums[:-1] += np.where((row[1:] == row[:-1])[:, None], vectors[halves[1:]].sum(axis=1), 0)
+            sums[:-1] += np.where((row[1:] == row[:-1])[:, None], sums[1:], 0)
             line, item = np.nonzero(_unit(sums) @ wanted.places.T >= NEAR_FROM)
             following = np.minimum(line + 1, len(halves) - 1)
             inside = (following > line) & (row[following] == row[line])
