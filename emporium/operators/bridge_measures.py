@@ -15,9 +15,10 @@ def review_shares(bridge: DataFrame, reviews: DataFrame, key: str, one_star_name
 
     The bridge is first reduced to distinct (order, key) pairs, so an order
     counts once per key however many units it holds; each review row of the
-    order then counts once.
+    order then counts once. Pairs are dealt out by order, so the rows of a hot
+    key are reduced in many tasks before they meet.
     """
-    pairs = bridge.select("order_id", key).distinct()
+    pairs = bridge.select("order_id", key).repartition("order_id").distinct()
     return (
         pairs.join(reviews, "order_id")
         .groupBy(key)
@@ -30,7 +31,7 @@ def review_shares(bridge: DataFrame, reviews: DataFrame, key: str, one_star_name
 
 
 def volume(bridge: DataFrame, key: str) -> DataFrame:
-    """Distinct orders and bridge rows (units) per key."""
-    return bridge.groupBy(key).agg(
-        F.count_distinct("order_id").alias("n_orders"), F.count(F.lit(1)).alias("quantity")
-    )
+    """Distinct orders and bridge rows (units) per key, counted by order first as in ``review_shares``."""
+    rows = bridge.select("order_id", key).repartition("order_id")
+    pairs = rows.groupBy("order_id", key).agg(F.count(F.lit(1)).alias("_units"))
+    return pairs.groupBy(key).agg(F.count("order_id").alias("n_orders"), F.sum("_units").alias("quantity"))

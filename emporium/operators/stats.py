@@ -61,6 +61,10 @@ def significant_coefficients(
     return df.sparkSession.createDataFrame(rows, "variable string, coef double, p_value double")
 
 
+#: Parts into which the values of a group are dealt, so that a hot group is summed in many tasks.
+DENSITY_PARTS = 64
+
+
 def grouped_density(
     df: DataFrame,
     variable: str,
@@ -70,9 +74,9 @@ def grouped_density(
     """Gaussian kernel density of ``variable`` per value of ``dimension``, as grid points.
 
     Scott's bandwidth h = s * n^(-1/5); the grid runs from min - 3h to max + 3h.
-    Groups with fewer than two values or no spread give no rows. Each value
-    contributes to the ``points`` grid points of its group in the same stage
-    that sums them, so only partial sums per grid point are shuffled.
+    Groups with fewer than two values or no spread give no rows. Equal values
+    are counted first. Groups meet their statistics in ``DENSITY_PARTS`` parts,
+    and only each part's sums per grid point are shuffled.
     """
     values = df.select(F.col(dimension).alias("group_value"), F.col(variable).cast("double").alias("_v")).filter(
         F.col("group_value").isNotNull() & F.col("_v").isNotNull()
@@ -92,10 +96,14 @@ def grouped_density(
     )
     x = F.col("_lo") + F.col("point") * F.col("_step")
     kernel = F.exp(-0.5 * F.pow((x - F.col("_v")) / F.col("_h"), 2))
-    contributions = values.join(stats.select("group_value", "_h", "_lo", "_step"), "group_value").select(
-        "group_value", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "_v", "_h", "_lo", "_step"
+    counted = values.groupBy("group_value", "_v").agg(F.count(F.lit(1)).alias("_times"))
+    counted = counted.withColumn("_part", F.pmod(F.xxhash64("_v"), F.lit(DENSITY_PARTS)))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(DENSITY_PARTS - 1).cast("long")))
+    grids = stats.select("group_value", "_h", "_lo", "_step", parts.alias("_part"))
+    contributions = counted.join(grids, ["group_value", "_part"]).withColumn(
+        "point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
     )
-    sums = contributions.groupBy("group_value", "point").agg(F.sum(kernel).alias("_k"))
+    sums = contributions.groupBy("group_value", "point").agg(F.sum(kernel * F.col("_times")).alias("_k"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
     return sums.join(stats, "group_value").select(
         F.col("group_value").cast("int").alias("group_value"),
