@@ -107,9 +107,12 @@ def fit_huber_boosting(
     model = HuberBoostingModel(init=float(init), learning_rate=p.learning_rate, checkpoint_interval=p.checkpoint_interval)
     state = data.withColumn("_f", F.lit(float(init)))
     residual = F.col("_y") - F.col("_f")
+    before = None
     for m in range(p.n_trees):
         delta = state.agg(F.percentile_approx(F.abs(residual), p.alpha, QUANTILE_ACCURACY).alias("d")).first()["d"]
         delta = float(delta)
+        if before is not None:
+            before.unpersist()  # the pass above has filled this round's state
         clipped = F.when(residual > delta, F.lit(delta)).when(residual < -delta, F.lit(-delta)).otherwise(residual)
         in_bag = state.filter(_drawn(p.seed + m, p.subsample)).withColumn("_g", clipped)
         forest = RandomForestRegressor(
@@ -139,7 +142,11 @@ def fit_huber_boosting(
         values = {int(r["_leaf"]): medians[int(r["_leaf"])] + float(r["_adj"]) for r in adjust.collect()}
         model.trees.append(tree)
         model.leaf_values.append(values)
-        state = model._step(state, m, "_x", "_f")
+        before, state = state, model._step(state, m, "_x", "_f").persist()
         if (m + 1) % p.checkpoint_interval == 0:
-            state = state.checkpoint(eager=True)
+            before.unpersist()
+            before, state = state, state.checkpoint(eager=True)
+    for held in (before, state):
+        if held is not None:
+            held.unpersist()
     return model

@@ -165,9 +165,7 @@ def wait_model_comparison(training: DataFrame, training_parcel: DataFrame, seed:
     huber_scored = wait_huber_boosting(training, seed=seed)
     rows.append(("huber_boosting", n_train, n_test, _mse(huber_scored)))
 
-    forest_split = split_features(
-        training_parcel, (*ORDER_FEATURES, *PARCEL_FEATURES), TREE_TEST_SHARE, seed
-    ).persist()
+    forest_split = with_sides(training_parcel, tree_split).persist()
     fcounts = forest_split.groupBy("is_test").count().collect()
     f_test = sum(r["count"] for r in fcounts if r["is_test"])
     f_train = sum(r["count"] for r in fcounts if not r["is_test"])
@@ -180,6 +178,12 @@ def wait_model_comparison(training: DataFrame, training_parcel: DataFrame, seed:
     return spark.createDataFrame(rows, "model_name string, n_train bigint, n_test bigint, mse double")
 
 
+def with_sides(training_parcel: DataFrame, split: DataFrame) -> DataFrame:
+    """The forest's feature rows, each order on the side that ``split`` gives it."""
+    sides = split.select("order_id", "is_test").distinct()
+    return with_vector(feature_matrix(training_parcel, (*ORDER_FEATURES, *PARCEL_FEATURES)).join(sides, "order_id"))
+
+
 def _mse(scored: DataFrame) -> float:
     return float(scored.agg(F.avg(F.pow(F.col("wait_time") - F.col("prediction"), 2))).first()[0])
 

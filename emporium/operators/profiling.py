@@ -267,6 +267,14 @@ def convert_timestamp_columns(df: DataFrame, detection: DataFrame, fmt: str = "y
     )
 
 
+def write_typed(df: DataFrame, path: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Write ``df`` to ``path`` with its timestamp columns converted, and return what was detected per column."""
+    detected = detect_timestamp_columns(df, fmt)
+    detected = df.sparkSession.createDataFrame(detected.collect(), detected.schema)  # one row per column
+    convert_timestamp_columns(df, detected, fmt).write.parquet(path)
+    return detected
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, distinct count, most frequent value and its frequency per text column.
 

@@ -27,6 +27,13 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _with_error(spark: SparkSession, scored: DataFrame, name: str) -> DataFrame:
+    """Write a model's test predictions and, as ``<name>_error``, their mean squared error; return the predictions."""
+    scored = _write_and_read(spark, scored, f"{name}_predictions")
+    storage.write_snapshot(wait.mse_of(scored, "wait_time", "prediction", name), storage.tables_root(spark), f"{name}_error")
+    return scored
+
+
 # Bridge tables and geography
 
 
@@ -337,16 +344,17 @@ def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wait_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wait.wait_decision_tree(_order_features(spark, tables_dir))
+    return _with_error(spark, wait.wait_decision_tree(_order_features(spark, tables_dir)), "wait_decision_tree")
 
 
 def wait_huber_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
     storage.checkpoint_root(spark)
-    return wait.wait_huber_boosting(_order_features(spark, tables_dir))
+    return _with_error(spark, wait.wait_huber_boosting(_order_features(spark, tables_dir)), "wait_huber_boosting")
 
 
 def wait_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wait.wait_random_forest(orders.order_training_parcel(_cat(spark, tables_dir)))
+    scored = wait.wait_random_forest(orders.order_training_parcel(_cat(spark, tables_dir)))
+    return _with_error(spark, scored, "wait_random_forest")
 
 
 def regression_mse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emporium.models import features as mf
 from emporium.models import huber, wait
 from emporium.operators import orders
+from emporium.plans import jobs, storage
 
 
 @pytest.fixture(scope="module")
@@ -136,3 +137,20 @@ def test_table_forest_beats_the_training_mean_where_there_is_signal(spark):
     mse = scored.agg(F.avg(F.pow(F.col("target") - F.col("prediction"), 2))).first()[0]
     base = scored.agg(F.avg(F.pow(F.col("target") - F.lit(train_mean), 2))).first()[0]
     assert mse < base
+
+
+def test_forest_rows_keep_the_side_of_their_order(spark, cat001, training):
+    split = wait.split_features(training, mf.ORDER_FEATURES, wait.TREE_TEST_SHARE)
+    forest = wait.with_sides(orders.order_training_parcel(cat001, training), split)
+    sides = split.select("order_id", F.col("is_test").alias("side")).distinct()
+    both = forest.join(sides, "order_id")
+    assert both.count() >= forest.count() > 0
+    assert both.filter("is_test != side").count() == 0
+
+
+def test_model_jobs_write_their_test_error(spark, sf001):
+    scored = jobs.wait_decision_tree(spark, sf001)
+    error = storage.read_snapshot(spark, storage.tables_root(spark), "wait_decision_tree_error").first()
+    squares = [(r["wait_time"] - r["prediction"]) ** 2 for r in scored.collect()]
+    assert (error["model_name"], error["n_rows"]) == ("wait_decision_tree", len(squares))
+    assert error["mse"] == pytest.approx(sum(squares) / len(squares))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import pytest
 
@@ -152,3 +153,13 @@ def test_least_squares_coefficients_match_numpy_on_the_order_features(cat001):
     for name in set(got) & set(want):
         assert got[name][0] == pytest.approx(want[name][0], rel=1e-6, abs=1e-9)
         assert got[name][1] == pytest.approx(want[name][1], abs=1e-3)
+
+
+def test_timestamp_columns_are_written_converted(spark, tmp_path):
+    rows = [("a", "2023-05-01 12:30:00", "2023-05-01 00:00:00"), ("b", None, "soon")]
+    table = spark.createDataFrame(rows, "order_id string, bought string, note string")
+    found = {r["column_name"]: tuple(r)[1:] for r in profiling.write_typed(table, str(tmp_path / "typed")).collect()}
+    assert found == {"order_id": (2, 0, False), "bought": (1, 1, True), "note": (2, 1, False)}
+    typed = spark.read.parquet(str(tmp_path / "typed"))
+    assert [t for _, t in typed.dtypes] == ["string", "timestamp_ntz", "string"]
+    assert sorted(map(tuple, typed.collect())) == [("a", datetime(2023, 5, 1, 12, 30), rows[0][2]), ("b", None, "soon")]
