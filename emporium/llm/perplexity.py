@@ -110,9 +110,9 @@ def _step(weights: np.ndarray, slopes: np.ndarray, features: np.ndarray, target:
     error = _softmax(weights, features)
     error[np.arange(len(target)), target] -= 1
     flat = features.ravel()
-    order = np.argsort(flat, kind="stable")
-    used, first = np.unique(flat[order], return_index=True)
-    slope = np.add.reduceat(error[order // _FEATURES], first, axis=0)
+    used = np.flatnonzero(np.bincount(flat, minlength=FEATURE_BUCKETS))
+    sums = [np.bincount(flat, np.repeat(e, _FEATURES), FEATURE_BUCKETS)[used] for e in error.T.astype(float)]
+    slope = np.column_stack(sums).astype(np.float32)
     slopes[used] += (slope**2).mean(axis=1)
     weights[used] -= RATE * slope / np.sqrt(slopes[used] + 1)[:, None]
 
