@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import random
@@ -195,3 +196,15 @@ def test_empty_tables_give_empty_results(nothing):
         decontamination.find_leaks(nothing, nothing.selectExpr("doc_id AS item_id", "text")),
     ):
         assert result.count() == 0
+
+
+def test_token_files_hold_whole_texts(spark, tmp_path):
+    # A made-up tokenizer of single bytes: each byte is a token.
+    ranks = tmp_path / "bytes.tiktoken"
+    ranks.write_bytes(b"\n".join(base64.b64encode(bytes([i])) + b" %d" % i for i in range(256)))
+    rows = [(1, "two words"), (2, None), (3, ""), (4, "é" * 5000), (4, "again"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    written = token_counts.write_token_files(docs, str(tmp_path / "files"), str(ranks))
+    counts = token_counts.count_tokens(written.select("file").distinct(), block_tokens=999)
+    found = written.join(counts, ["file", "place"]).select("doc_id", "n_tokens").collect()
+    assert sorted((r[0] or 0, r[1]) for r in found) == [(0, 1), (1, 9), (2, 0), (3, 0), (4, 5), (4, 10000)]
