@@ -129,7 +129,9 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.string()]
-    near = index.withColumn("part", F.floor(F.col("offset") / READ_BYTES)).repartition("file", "part")
+    # Index rows are small but stand for much to read, so the number of tasks follows the archives' bytes.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES + 1
+    near = index.withColumn("part", F.floor(F.col("offset") / READ_BYTES)).repartition(tasks, "file", "part")
     return (
         near.sortWithinPartitions("file", "offset")
         .select("file", "offset", "length")
