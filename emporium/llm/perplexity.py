@@ -36,7 +36,6 @@ RATE = 0.5
 #: Tokens whose counts every task knows; the counts of others are joined.
 KNOWN_TOKENS = 1 << 16
 _END = np.uint64(0x5851F42D4C957F2D)
-_FEATURES = 5
 
 
 def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -92,16 +91,17 @@ def _features(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     one, two, three = before
     kinds = [one, two, three, one * np.uint64(0x9E3779B97F4A7C15) + two]
     hashed = [((kind + np.uint64(i + 1)) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(52) for i, kind in enumerate(kinds)]
-    return np.column_stack([np.zeros(len(tokens), np.uint64), *hashed]).astype(np.int64)
+    return np.stack([np.zeros(len(tokens), np.uint64), *hashed]).astype(np.int64).T  # each kind lies together
 
 
 def _softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    logits = weights[features[:, 0]]
-    for k in range(1, _FEATURES):
-        logits += weights[features[:, k]]
-    logits -= logits.max(axis=1, keepdims=True)
+    logits = weights.take(features[:, 0], axis=0)
+    for kind in features.T[1:]:
+        logits += weights.take(kind, axis=0)
+    # Within these bounds neither a chance nor a sum of chances leaves the range of 32-bit floats.
+    np.clip(logits, -80, 80, out=logits)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    logits /= (logits @ np.ones(logits.shape[1], np.float32))[:, None]
     return logits
 
 
@@ -109,9 +109,10 @@ def _step(weights: np.ndarray, slopes: np.ndarray, features: np.ndarray, target:
     """One gradient step, each feature at a rate of its own that falls with the slopes it has seen."""
     error = _softmax(weights, features)
     error[np.arange(len(target)), target] -= 1
-    flat = features.ravel()
+    flat = features.T.ravel()
     used = np.flatnonzero(np.bincount(flat, minlength=FEATURE_BUCKETS))
-    sums = [np.bincount(flat, np.repeat(e, _FEATURES), FEATURE_BUCKETS)[used] for e in error.T.astype(float)]
+    kinds = features.shape[1]
+    sums = [np.bincount(flat, np.tile(e, kinds), FEATURE_BUCKETS)[used] for e in error.T.astype(float)]
     slope = np.column_stack(sums).astype(np.float32)
     slopes[used] += (slope**2).mean(axis=1)
     weights[used] -= RATE * slope / np.sqrt(slopes[used] + 1)[:, None]
@@ -134,7 +135,7 @@ class LanguageModel:
             _step(classes, slopes[0], features[part], target[part])
             inside = np.flatnonzero(target[part] < CLASSES) + low
             if len(inside):
-                _step(members, slopes[1], _with_class(features[inside], target[inside]), member[inside])
+                _step(members, slopes[1], _with_class(features.T.take(inside, axis=1).T, target[inside]), member[inside])
 
     def log_chance(self, tokens: np.ndarray, offsets: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Natural log of each token's chance; for tokens of the last class, of that class."""
@@ -147,14 +148,14 @@ class LanguageModel:
             own = target[part]
             out[part] = np.log(_softmax(classes, features[part])[np.arange(len(own)), own] + 1e-12)
             inside = np.flatnonzero(own < CLASSES) + low
-            chance = _softmax(members, _with_class(features[inside], target[inside]))
+            chance = _softmax(members, _with_class(features.T.take(inside, axis=1).T, target[inside]))
             out[inside] += np.log(chance[np.arange(len(inside)), member[inside]] + 1e-12)
         return out
 
 
 def _with_class(features: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The class stands for the constant feature, and changes what the last word means."""
-    out = features.copy()
+    out = features.copy(order="K")
     out[:, 0] = classes
     out[:, 1] = (features[:, 1] * 37 + classes * 1009 + 64) % FEATURE_BUCKETS
     return out
