@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from emporium.functions.expressions import MONEY
 from emporium.sources.catalog import Catalog
@@ -17,6 +21,30 @@ def review_length(cat: Catalog) -> DataFrame:
     return cat["order_reviews"].select("review_id", length.cast("int").alias("length_review"), "review_score")
 
 
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text in composed Unicode form (NFC), which Spark has no function for."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+
+def review_word_scores(cat: Catalog) -> DataFrame:
+    """For every word of the comments: reviews that use it, one-star reviews among them, mean score.
+
+    A word is a letter with all letters and combining marks after it, in lower
+    case and composed form. Missing markers hold no words. Each review counts
+    once per word, and words are counted within tasks before they are shuffled.
+    """
+    message = F.col("review_comment_message")
+    written = cat["order_reviews"].where(message.isNotNull() & ~message.isin(*MISSING_MARKERS))
+    words = F.regexp_extract_all(composed(F.lower(message)), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0))
+    used = written.select("review_score", F.explode(F.array_distinct(words)).alias("word"))
+    return used.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_if(F.col("review_score") == 1).alias("n_one_star"),
+        F.avg("review_score").alias("avg_review_score"),
+    )
+
+
 def order_main_category(cat: Catalog) -> DataFrame:
     """Per order, the raw category with the highest exact price total.
 

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +61,44 @@ def significant_coefficients(
     return df.sparkSession.createDataFrame(rows, "variable string, coef double, p_value double")
 
 
+FIVE_STAR_FEATURES = (
+    "wait_time",
+    "delay_vs_expected",
+    "number_of_products",
+    "number_of_sellers",
+    "price",
+    "freight_value",
+    "distance_seller_customer",
+)
+
+
+def significant_odds(
+    df: DataFrame,
+    target: str = "dim_is_five_star",
+    features: Sequence[str] = FIVE_STAR_FEATURES,
+    alpha: float = 0.05,
+) -> DataFrame:
+    """Logistic model of ``target`` being 1, without penalty; terms with p < alpha.
+
+    ``coef`` is the change in log-odds per unit of a feature. Every step of the
+    fit sums a small matrix over the executors. P-values are two-sided, from
+    coefficients over their standard errors against the normal distribution.
+    Rows with a NULL feature are left out.
+    """
+    cols = list(features)
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols], F.col(target).cast("double").alias("_y"))
+    assembled = VectorAssembler(inputCols=cols, outputCol="_x").transform(data.dropna()).persist()
+    model = GeneralizedLinearRegression(
+        family="binomial", link="logit", featuresCol="_x", labelCol="_y", regParam=0.0, tol=1e-10, maxIter=100
+    ).fit(assembled)
+    coefs = [*map(float, model.coefficients), float(model.intercept)]
+    # Spark lists the intercept's statistics last.
+    pvalues = [float(p) for p in model.summary.pValues]
+    assembled.unpersist()
+    rows = [(n, c, p) for n, c, p in zip([*cols, "intercept"], coefs, pvalues) if p < alpha]
+    return df.sparkSession.createDataFrame(rows, "variable string, coef double, p_value double")
+
+
 #: Parts into which the values of a group are dealt, so that a hot group is summed in many tasks.
 DENSITY_PARTS = 64
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import delivery, geo, matching, metrics, orders, products, profiling, reviews, sellers, stats
+from emporium.operators import baskets, customers, delivery, geo, matching, metrics, orders, products, profiling
+from emporium.operators import references, reviews, sellers, stats
 from emporium.models import features as model_features
 from emporium.models import search, wait
 from emporium.plans import feature_tables, storage
@@ -383,6 +384,39 @@ def wait_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_and_read(spark, board, "wait_model_leaderboard")
 
 
+def five_star_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changes an order's odds of five stars, significant terms only."""
+    return stats.significant_odds(orders.order_training_data(_cat(spark, tables_dir)))
+
+
+# Persons, baskets and review words
+
+
+def customer_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and write the feature table of persons; returns the written rows."""
+    return _write_and_read(spark, customers.customer_training_data(_cat(spark, tables_dir)), "customer_features")
+
+
+def repeat_buyer_review_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.repeat_buyer_review_gap(_cat(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_cat(spark, tables_dir))
+
+
+def review_word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviews.review_word_scores(_cat(spark, tables_dir))
+
+
+def broken_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count broken references, and write each child table's broken rows as ``broken_<table>``."""
+    cat = _cat(spark, tables_dir)
+    for child in dict.fromkeys(reference[0] for reference in references.REFERENCES):
+        storage.write_snapshot(references.broken_rows(cat, child), storage.tables_root(spark), f"broken_{child}")
+    return references.broken_references(cat)
+
+
 # Written tables and exports
 
 
