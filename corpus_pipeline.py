@@ -11,6 +11,9 @@ from emporium.llm.near_duplicates import without_near_duplicates
 from emporium.llm.repeats import without_repeats
 from emporium.llm.tables import stored
 
+#: Longer shingles link fewer texts, so documents with many scattered changes stay.
+NEAR_DUPLICATE_SHINGLE_WORDS = 5
+
 
 def language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
@@ -19,7 +22,7 @@ def language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return without_near_duplicates(spark, docs)
+    return without_near_duplicates(spark, docs, NEAR_DUPLICATE_SHINGLE_WORDS)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -70,12 +70,12 @@ def _set_keys(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``node`` (key of the shingle set) and ``signature`` of every whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in blocks(batches, "text"):
-            sets, offsets = shingle_sets(texts)
+            sets, offsets = shingle_sets(texts, shingle_words)
             size = np.diff(offsets)
             least = np.zeros((texts.rows, COORDINATES), dtype=np.int32)
             if len(sets):
@@ -190,12 +190,12 @@ def _similar(sets: pa.Array) -> np.ndarray:
     return 100 * common.astype(np.float64) >= SIMILAR_PERCENT * union
 
 
-def _sets_of(docs: DataFrame, clustered: DataFrame) -> DataFrame:
+def _sets_of(docs: DataFrame, clustered: DataFrame, shingle_words: int) -> DataFrame:
     """``clustered`` (node, doc_id, key, members) with each node's full set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in blocks(batches, "text"):
-            sets, offsets = shingle_sets(texts)
+            sets, offsets = shingle_sets(texts, shingle_words)
             # Another text under the same doc_id is another node.
             same = _set_keys(sets, offsets) == rows.column("node").to_numpy()
             packed = pa.array([sets[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
@@ -207,15 +207,15 @@ def _sets_of(docs: DataFrame, clustered: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key long, members long, node long, set binary")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Component of every document among those with similar texts.
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Component of every document among those with similar sets of ``shingle_words``-word shingles.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id
     reachable over links) and ``kept`` (whether that is the document's own).
     Texts without words, null ones included, are linked with nothing. Rows that
     repeat a text belong together; rows without a doc_id stay by themselves.
     """
-    table = stored(signatures(docs), "near-signatures")
+    table = stored(signatures(docs, shingle_words), "near-signatures")
     known = table.where("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = stored(
         known.groupBy("node").agg(F.min(F.struct("doc_id", "signature")).alias("least")).select("node", "least.*"),
@@ -232,7 +232,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(nodes.select("node", "doc_id"), "node")
         .select("doc_id", "node", F.col("component").alias("key"), "members")
     )
-    tiled = _sets_of(docs, clustered).withColumn("tile", F.explode(_tiles(F.col("members"), "node")))
+    tiled = _sets_of(docs, clustered, shingle_words).withColumn("tile", F.explode(_tiles(F.col("members"), "node")))
     linked = stored(
         connected_components(_links_in_groups(tiled.select("key", "tile", "node", "set"), "set", _similar), "near-links"),
         "near-components",
@@ -254,7 +254,7 @@ def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
-def without_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
-    removed = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    removed = near_duplicates(docs, shingle_words).where("NOT kept").select("doc_id").distinct()
     return docs.join(removed, "doc_id", "left_anti").select(*docs.columns)

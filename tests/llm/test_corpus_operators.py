@@ -11,6 +11,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from emporium.llm import decontamination, language, mixing, near_duplicates, perplexity, quality, repeats, rules
 from emporium.llm import token_counts, warc
 
@@ -72,11 +73,12 @@ def test_repeats_match_every_window_compared(docs, rows):
         assert Counter(map(tuple, found)) == expected
 
 
-def test_near_duplicates_match_all_pairs_compared(docs, rows):
+@pytest.mark.parametrize("length", [4, 5])
+def test_near_duplicates_match_all_pairs_compared(docs, rows, length):
     sets = {}
     for key, text, *_ in rows:
         words = _words(text, lower=True)
-        runs = {tuple(words[i : i + 4]) for i in range(len(words) - 3)} or ({tuple(words)} if words else set())
+        runs = {tuple(words[i : i + length]) for i in range(len(words) - length + 1)} or ({tuple(words)} if words else set())
         if key is not None:
             sets[key] = runs
     least = {key: key for key in sets}
@@ -86,7 +88,7 @@ def test_near_duplicates_match_all_pairs_compared(docs, rows):
                 common = len(sets[a] & sets[b])
                 if common and 100 * common >= 80 * len(sets[a] | sets[b]):
                     least[a] = least[b] = min(least[a], least[b])
-    found = near_duplicates.near_duplicates(docs).collect()
+    found = near_duplicates.near_duplicates(docs, length).collect()
     assert len(found) == len(rows)
     for row in found:
         if row.doc_id is None:
@@ -96,6 +98,18 @@ def test_near_duplicates_match_all_pairs_compared(docs, rows):
             assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_pipeline_keeps_texts_with_many_scattered_changes(spark):
+    words = [f"w{i}" for i in range(1000)]
+
+    def changed(step):
+        return " ".join("other" if i % step == 20 else word for i, word in enumerate(words))
+
+    # 25 changes leave 82% of the 4-word shingles in common, but 78% of those of 5 words; 10 leave more than 90%.
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, changed(40)), (3, changed(100))], "doc_id long, text string")
+    assert {r.doc_id for r in near_duplicates.near_duplicates(docs).where("kept").collect()} == {1}
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {1, 2}
+
+
 def test_rules_count_as_plain_python_does(docs, rows):
     def measured(text):
         words = _words(text)
