@@ -1,10 +1,11 @@
-"""Find benchmark items in documents, also lightly reworded ones, by latent semantic retrieval.
-
-Passages of all documents make a TF-IDF matrix over hashed words. A randomised
-SVD, computed from one pass of sums over the passages, gives a latent space.
-Every passage is compared there with every benchmark item; for near ones the
-words themselves decide: how much of the item stands in the text in the same
-order, and whether the item's end, its answer, does.
+"""Find benchmark items in documents, also reworded ones, by the words they share.
+
+An item can only stand in a text where a stretch of its length has enough of its
+words. So the words of every item are counted in every line of a few words of
+all documents, and sums over neighbouring lines rule out what has too few. In
+what is left, each stretch is compared word by word: how much of the item stands
+there in the same order, and whether the item's end, its answer, does. No item
+that this comparison accepts is lost before it.
 """
 
 from __future__ import annotations
@@ -20,20 +21,18 @@ from pyspark.sql import functions as F
 from emporium.llm.words import Texts, blocks, class_runs, hash_prefixes, hash_ranges, texts_of
 
 BUCKETS = 1 << 13
-DIMENSIONS = 96
-#: Words in half a passage; passages overlap by half.
-HALF_PASSAGE = 16
-#: Passages this near to an item are candidates.
-NEAR_FROM = 0.5
-#: and stay so if they have this share of the item's words, or of a passage's length for longer items.
-SHARED_FROM = 0.55
+LINE_WORDS = 8
+#: Items with more words are looked for in equal parts, so that counts fit a byte.
+PART_WORDS = 64
 #: An item counts as found if this share of its words stands in order in a stretch of its length,
 FOUND_FROM = 0.8
 #: or this share together with its last words, the answer.
 REWORDED_FROM = 0.6
 ANSWER_WORDS = 4
-#: Items compared in one pass over the documents.
+#: Items compared in one pass over the documents,
 ITEMS_AT_ONCE = 10_000
+#: and those counted together, so that their table stays in the processor's cache.
+TABLE_ITEMS = 256
 
 _CLASSES = np.zeros(256, dtype=np.uint8)
 _CLASSES[[b for b in range(256) if b >= 0x80 or chr(b).isalnum()]] = 1
@@ -49,82 +48,26 @@ def _buckets(terms: np.ndarray) -> np.ndarray:
     return (terms >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
 
-def _halves(buckets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Terms in lines of half a passage, each row from a new line, filled up with an extra bucket; and lines by row."""
+def _lines(buckets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms in lines of ``LINE_WORDS``, each row from a new line, filled up with an extra bucket; and lines by row."""
     count = np.diff(offsets)
-    lines = -(-count // HALF_PASSAGE)
+    lines = -(-count // LINE_WORDS)
     line_offsets = np.concatenate(([0], np.cumsum(lines)))
-    table = np.full(line_offsets[-1] * HALF_PASSAGE, BUCKETS, dtype=np.int64)
-    table[np.arange(len(buckets)) + np.repeat(line_offsets[:-1] * HALF_PASSAGE - offsets[:-1], count)] = buckets
-    return table.reshape(-1, HALF_PASSAGE), line_offsets
+    table = np.full(line_offsets[-1] * LINE_WORDS, BUCKETS, dtype=np.int64)
+    table[np.arange(len(buckets)) + np.repeat(line_offsets[:-1] * LINE_WORDS - offsets[:-1], count)] = buckets
+    return table.reshape(-1, LINE_WORDS), line_offsets
 
 
-def _places(vectors: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    """Sum of the vectors of each line's buckets, some lines at a time so that they stay in the processor's cache."""
-    out = np.empty((len(lines), vectors.shape[1]), dtype=vectors.dtype)
-    for low in range(0, len(lines), 1024):
+def _counts(members: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Words of each item in each line; ``members`` has a row per bucket and a column per item."""
+    out = np.zeros((len(lines), members.shape[1]), dtype=np.uint8)
+    for low in range(0, len(lines), 1024):  # some lines at a time stay in the processor's cache
         part, sums = lines[low : low + 1024], out[low : low + 1024]
-        sums[:] = vectors[part[:, 0]]
-        for column in part.T[1:]:
-            sums += vectors[column]
-    return out
-
-
-def _summed_by_bucket(docs: DataFrame, columns: int, add) -> np.ndarray:
-    """Sum over all documents of a (BUCKETS, columns) table that ``add`` fills for each block of texts."""
-    names = [f"v{i}" for i in range(columns)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((BUCKETS, columns))
-        for _, texts in blocks(batches, "text"):
-            add(sums, *terms_of(texts))
-        used = np.flatnonzero(sums.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, sums[used].T)], names=["bucket", *names])
-
-    parts = docs.select("text").mapInArrow(run, "bucket long, " + ", ".join(f"{v} double" for v in names))
-    total = parts.groupBy("bucket").agg(*[F.sum(v).alias(v) for v in names]).toPandas()  # at most BUCKETS rows
-    out = np.zeros((BUCKETS, columns))
-    out[total["bucket"].to_numpy(int)] = total[names].to_numpy()
+        for column in part.T:
+            sums += members[column]
     return out
 
 
-def latent_space(docs: DataFrame) -> np.ndarray:
-    """A vector per bucket (and a zero one for filling), such that a passage's sum is its place in the latent space.
-
-    With A the TF-IDF matrix of all passages and R random, the singular vectors
-    of AᵀAR are close to A's leading right ones. Places are scaled by the
-    inverse singular values, so what many passages have in common weighs little.
-    """
-
-    def count(sums: np.ndarray, terms: np.ndarray, offsets: np.ndarray) -> None:
-        sums[:, 0] += np.bincount(_buckets(terms), minlength=BUCKETS)
-
-    found = _summed_by_bucket(docs, 1, count)[:, 0]
-    rarity = np.log((found.sum() + 1) / (found + 1))
-    random = np.random.default_rng(5).normal(size=(BUCKETS + 1, DIMENSIONS)).astype(np.float32)
-    random[:BUCKETS] *= rarity[:, None].astype(np.float32)
-    random[BUCKETS] = 0
-    shared = docs.sparkSession.sparkContext.broadcast(random)
-
-    def project(sums: np.ndarray, terms: np.ndarray, offsets: np.ndarray) -> None:
-        passages, _ = _halves(_buckets(terms), offsets)
-        places = _places(shared.value, passages)
-        flat = passages.ravel()
-        for k in range(DIMENSIONS):
-            sums[:, k] += np.bincount(flat, np.repeat(places[:, k], HALF_PASSAGE), BUCKETS + 1)[:BUCKETS]
-
-    image = _summed_by_bucket(docs, DIMENSIONS, project) * rarity[:, None]
-    vectors, strength, _ = np.linalg.svd(image, full_matrices=False)
-    space = np.zeros((BUCKETS + 1, DIMENSIONS), dtype=np.float32)
-    # The image has squared singular values.
-    space[:BUCKETS] = rarity[:, None] * vectors / np.sqrt(strength + 1e-3 * strength[0] + 1e-12)
-    return space
-
-
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / (np.linalg.norm(rows, axis=1, keepdims=True) + 1e-12)
-
-
 def common_in_order(item: np.ndarray, text: np.ndarray) -> int:
     """Length of the longest common subsequence, one bit per word of the item."""
     places: dict[int, int] = {}
@@ -140,74 +83,141 @@ def common_in_order(item: np.ndarray, text: np.ndarray) -> int:
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items: ids, their terms and places in the latent space."""
+    """Benchmark items: ids and terms."""
 
     ids: list
     terms: list[np.ndarray]
-    places: np.ndarray
 
-    def buckets(self) -> np.ndarray:
-        """Which buckets each item's words are in; the last one, for filling, is in none."""
-        table = np.zeros((len(self.terms), BUCKETS + 1), dtype=bool)
-        for row, terms in zip(table, self.terms):
-            row[_buckets(terms)] = True
-        return table
+    def tables(self) -> list[ItemTable]:
+        """The items, some in each table, by the number of lines to search at once."""
+        size = np.array([len(t) for t in self.terms], dtype=np.int64)
+        parts = -(-size // PART_WORDS)
+        span = -(-(-(-size // parts) + LINE_WORDS - 1) // LINE_WORDS)
+        order = np.argsort(span, kind="stable")
+        chosen = [order[low : low + TABLE_ITEMS] for low in range(0, len(order), TABLE_ITEMS)]
+        return [ItemTable(c, [self.terms[i] for i in c], span[c], parts[c]) for c in chosen]
 
 
-def _share_found(item: np.ndarray, text: np.ndarray) -> float:
-    """Share of the item found in order in the stretch of ``text`` that has most of its words; 0 if not enough."""
-    size = len(item)
-    known = np.concatenate(([0], np.cumsum(np.isin(text, item))))
-    width = min(len(text), size)
-    windows = known[width:] - known[:-width]
-    best = int(windows.argmax())
-    if windows[best] < REWORDED_FROM * size:
-        return 0.0
-    margin = size // 8
-    stretch = text[max(0, best - margin) : best + width + margin]
-    share = common_in_order(item, stretch) / size
-    if share >= FOUND_FROM:
-        return share
-    answer = item[-ANSWER_WORDS:]
-    ends = np.lib.stride_tricks.sliding_window_view(stretch, len(answer)) if len(stretch) >= len(answer) else []
-    return share if share >= REWORDED_FROM and len(ends) and (ends == answer).all(axis=1).any() else 0.0
+class ItemTable:
+    """Finds the lines from which on an item may stand, for some items at once.
 
+    A stretch as long as the item, cut into as many parts as the item, has in
+    one of them at least the average of the words needed. Wherever that part
+    begins in a line, the ``span`` of lines from there on holds it. For items of
+    one part, the words must also stand in order there. Words of neighbouring
+    rows and words in the same bucket may add to a count, never take from it.
+    """
 
-def _search(docs: DataFrame, space: np.ndarray, items: Items) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((space, items))
+    def __init__(self, items: np.ndarray, terms: list[np.ndarray], span: np.ndarray, parts: np.ndarray) -> None:
+        self.items, self.span = items, span
+        self.size = np.array([len(t) for t in terms])
+        needed = np.ceil(REWORDED_FROM * self.size / parts - 1e-9)
+        self.least = needed.astype(np.uint8)
+        self.least_in_order = np.where(parts == 1, needed, 0)
+        # The number of each bucket among those of the item, and a bit for each place it has there.
+        self.numbers = np.zeros((BUCKETS + 1, len(items)), dtype=np.uint8)
+        self.places = np.zeros((len(items), PART_WORDS + 1), dtype=np.uint64)
+        for column, own in enumerate(terms):
+            buckets, number = np.unique(_buckets(own), return_inverse=True)
+            if parts[column] == 1:
+                self.numbers[buckets, column] = np.arange(1, len(buckets) + 1)
+                np.bitwise_or.at(self.places[column], number + 1, np.uint64(1) << np.arange(len(own), dtype=np.uint64))
+            else:
+                self.numbers[buckets, column] = 1
+        self.members = (self.numbers > 0).astype(np.uint8)
+
+    def candidates(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lines and items that may stand there."""
+        counts = _counts(self.members, lines)
+        sums, summed = counts.copy(), 1
+        found = []
+        for span in np.unique(self.span):
+            low, high = np.searchsorted(self.span, (span, span + 1))
+            for summed in range(summed, span):
+                sums[: max(0, len(lines) - summed), low:] += counts[summed:, low:]
+            summed = span
+            line, column = np.divmod(np.flatnonzero(sums[:, low:high] >= self.least[low:high]), high - low)
+            column += low
+            enough = self._in_order(lines.ravel(), line, column) >= self.least_in_order[column]
+            found.append((line[enough], self.items[column[enough]]))
+        line, item = zip(*found)
+        return np.concatenate(line), np.concatenate(item)
+
+    def _in_order(self, buckets: np.ndarray, line: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """``common_in_order`` of many items of one part, each with all stretches that begin in its line."""
+        if not len(line):
+            return np.zeros(0)
+        size = min(int(self.size[column].max()), PART_WORDS)
+        margin = size // 8
+        row = np.full(len(line), ~np.uint64(0))
+        for step in range(-margin, LINE_WORDS + size + margin):
+            place = np.clip(line * LINE_WORDS + step, 0, len(buckets) - 1)
+            number = self.numbers.ravel().take(buckets[place] * len(self.items) + column)
+            hit = row & self.places.ravel().take(column * (PART_WORDS + 1) + number)
+            row = (row + hit) | (row - hit)
+        return np.bitwise_count(~row)
+
+
+def _share_found(item: np.ndarray, text: np.ndarray, starts: np.ndarray) -> float:
+    """Largest share of the item found in order in a stretch of its length from one of ``starts``; 0 if not enough."""
+    size = len(item)
+    width, margin = min(len(text), size), size // 8
+    starts = np.unique(np.clip(starts, 0, len(text) - width))
+    low = starts[0]
+    known = np.concatenate(([0], np.cumsum(np.isin(text[low : starts[-1] + width], item))))
+    words = known[starts - low + width] - known[starts - low]
+    enough = words >= REWORDED_FROM * size
+    starts = starts[enough]
+    answer = item[-ANSWER_WORDS:]
+    best = 0.0
+    # Stretches that begin near each other are compared at once first: none has more of the item than all together.
+    groups = np.split(starts, np.flatnonzero(np.diff(starts // max(LINE_WORDS, size // 2))) + 1) if len(starts) else []
+    while groups:
+        group = groups.pop()
+        stretch = text[max(0, group[0] - margin) : group[-1] + width + margin]
+        share = common_in_order(item, stretch) / size
+        if share <= best or share < REWORDED_FROM:
+            continue
+        if len(group) > 1:
+            groups += np.array_split(group, 2)
+            continue
+        ends = np.lib.stride_tricks.sliding_window_view(stretch, len(answer)) if len(stretch) >= len(answer) else []
+        if share >= FOUND_FROM or (len(ends) and (ends == answer).all(axis=1).any()):
+            best = share
+    return best
+
+
+def _search(docs: DataFrame, items: Items) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, wanted = shared.value
-        members = wanted.buckets()
-        least = SHARED_FROM * np.minimum([len(t) for t in wanted.terms], 2 * HALF_PASSAGE)
+        wanted = shared.value
+        tables = wanted.tables()
         for rows, texts in blocks(batches, "text"):
             terms, offsets = terms_of(texts)
-            halves, lines = _halves(_buckets(terms), offsets)
-            sums = _places(vectors, halves)
-            row = np.repeat(np.arange(texts.rows), np.diff(lines))
-            sums[:-1] += np.where((row[1:] == row[:-1])[:, None], sums[1:], 0)
-            line, item = np.nonzero(_unit(sums) @ wanted.places.T >= NEAR_FROM)
-            following = np.minimum(line + 1, len(halves) - 1)
-            inside = (following > line) & (row[following] == row[line])
-            words = members[item[:, None], halves[line]].sum(axis=1)
-            words += members[item[:, None], halves[following]].sum(axis=1) * inside
-            near = np.column_stack((line, item))[words >= least[item]]
-            best: dict[tuple[int, int], float] = {}
-            for line, item in near.tolist():
-                owner = int(row[line])
-                size = len(wanted.terms[item])
-                middle = offsets[owner] + (line - lines[owner]) * HALF_PASSAGE
-                low = max(offsets[owner], middle - size)
-                text = terms[low : min(offsets[owner + 1], middle + 2 * HALF_PASSAGE + size)]
-                share = _share_found(wanted.terms[item], text)
-                if share > best.get((owner, item), 0.0):
-                    best[owner, item] = share
-            owners = pa.array([owner for owner, _ in best], pa.int64())
+            lines, line_offsets = _lines(_buckets(terms), offsets)
+            near = [np.empty((2, 0), dtype=np.int64), *(table.candidates(lines) for table in tables)]
+            line, item = np.concatenate(near, axis=1)
+            owner = np.searchsorted(line_offsets, line, side="right") - 1
+            order = np.lexsort((line, item, owner))
+            line, item, owner = line[order], item[order], owner[order]
+            first = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(item, prepend=-1))
+            found = []
+            for low, high in zip(first, [*first[1:], len(line)]):
+                row, own = owner[low], wanted.terms[item[low]]
+                # A later part of a long item may be what was found, so the item may begin before.
+                back = len(own) if len(own) > PART_WORDS else 0
+                begin = (line[low:high] - line_offsets[row]) * LINE_WORDS
+                starts = (begin[:, None] + np.arange(-back, LINE_WORDS)).ravel()
+                share = _share_found(own, terms[offsets[row] : offsets[row + 1]], starts)
+                if share:
+                    found.append((row, wanted.ids[item[low]], share))
+            owners, ids, shares = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [
-                    rows.column("doc_id").take(owners),
-                    pa.array([wanted.ids[item] for _, item in best], pa.string()),
-                    pa.array(list(best.values()), pa.float64()),
+                    rows.column("doc_id").take(pa.array(owners, pa.int64())),
+                    pa.array(ids, pa.string()),
+                    pa.array(shares, pa.float64()),
                 ],
                 names=["doc_id", "item", "share"],
             )
@@ -216,14 +226,14 @@ def _search(docs: DataFrame, space: np.ndarray, items: Items) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, item string, share double")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, space: np.ndarray | None = None) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``share`` (of the item found in order) of every benchmark item in a document.
 
     ``benchmark`` has ``item_id`` and ``text``. Items are compared with all
     documents some thousands at a time. Items and texts without words match
-    nothing. Repeated rows give repeated results.
+    nothing; an item of few words is found wherever these stand. Repeated rows
+    give repeated results.
     """
-    space = latent_space(docs) if space is None else space
     kind = benchmark.schema["item_id"].dataType
     passes = max(1, -(-benchmark.count() // ITEMS_AT_ONCE) * 2 - 1)  # hashed parts differ in size
     found = None
@@ -232,13 +242,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: np.ndarray | None =
         table = chosen.select(F.col("item_id").cast("string").alias("id"), "text").toPandas()
         terms, offsets = terms_of(texts_of(pa.array(table["text"], pa.string(), from_pandas=True)))
         filled = np.flatnonzero(np.diff(offsets) > 0)
-        places = np.array([space[_buckets(terms[offsets[i] : offsets[i + 1]])].sum(axis=0) for i in filled])
-        items = Items(
-            [table["id"][i] for i in filled],
-            [terms[offsets[i] : offsets[i + 1]] for i in filled],
-            _unit(places.reshape(-1, DIMENSIONS)).astype(np.float32),
-        )
-        leaks = _search(docs, space, items)
+        items = Items([table["id"][i] for i in filled], [terms[offsets[i] : offsets[i + 1]] for i in filled])
+        leaks = _search(docs, items)
         found = leaks if found is None else found.union(leaks)
     return found.select("doc_id", F.col("item").cast(kind).alias("item_id"), "share")
 

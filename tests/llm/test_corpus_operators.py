@@ -173,6 +173,30 @@ def test_leaks_are_found_and_clean_texts_are_not(docs, rows, spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(2, 7), (900, 7)}
 
 
+def test_reworded_items_are_found_wherever_they_begin(spark):
+    random.seed(7)
+    stock = ["".join(random.choices("abcdefgh", k=6)) for _ in range(5000)]
+    items = [random.choices(stock, k=size) for size in (6, 15, 32, 59, 64, 65, 150, 400)]
+    texts, expected = [], set()
+    for before in range(0, 34, 3):
+        for key, item in enumerate(items):
+            # More than a third of the words change; the last four, the answer, stay.
+            words = item.copy()
+            for place in random.sample(range(len(item) - 4), int(0.38 * len(item))):
+                words[place] = "changed"
+            expected.add((len(texts), key))
+            texts.append((len(texts), " ".join(random.choices(stock, k=before) + words + random.choices(stock, k=40))))
+            # With fewer than 60% left, nothing is found.
+            few = ["changed" if place % 2 else word for place, word in enumerate(item)]
+            texts.append((len(texts), " ".join(random.choices(stock, k=before) + few)))
+    for key, item in enumerate(items):
+        expected.add((len(texts), key))
+        texts.append((len(texts), " ".join(item)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == expected
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     long = "<p>ä</p>" * 300
     pages = [(1, "u\n1", long), (2, None, long), (3, "u3", "short"), (4, "u4", "short"), (5, "u5", None), (None, "u6", long)]
