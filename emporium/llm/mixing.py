@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from emporium.llm.tables import stored
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-#: Slices of the key range per source. A source's drawing order is summed over slices, and only one slice is sorted.
-KEY_SLICES = 16384
+#: Slices of keys between any key and e times that key. A source's drawing order is summed over slices, and only one
+#: slice is sorted.
+KEY_SLICES = 4096
 #: No source is read more often than this.
 MAX_PASSES = 3
 SYMBOLS = "#*$%&|<>"
@@ -38,6 +39,16 @@ def symbol_quality(text: Column) -> Column:
     return F.coalesce(1 / (1 + 100 * symbols / F.greatest(length, F.lit(1))), F.lit(1.0))
 
 
+def key_slice(key: Column) -> Column:
+    """Slice of a drawing key, in the order of keys.
+
+    Slices are even in the key's logarithm. A quality weight only shifts that,
+    so whatever the weights are, a slice gets about 1 / (e * KEY_SLICES) of a
+    source's documents at most.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-300))) * KEY_SLICES)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_passes: int = MAX_PASSES) -> DataFrame:
     """Target words per source from ``sizes`` (source, source_size).
 
@@ -84,7 +95,7 @@ def mix_sources(
     keyed = (
         docs.withColumn("_key", -F.log(uniform) / quality)
         .withColumn("size", word_count(F.col("text")))
-        .withColumn("_slice", F.floor((1 - F.exp(-F.col("_key"))) * KEY_SLICES))
+        .withColumn("_slice", key_slice(F.col("_key")))
     )
     slices = stored(
         keyed.groupBy("source", "_slice").agg(F.sum("size").alias("slice_size")), "mix-slices"

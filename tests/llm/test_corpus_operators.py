@@ -146,6 +146,20 @@ def test_mix_meets_targets(docs):
     assert sorted(map(str, mixing.mix_sources(docs).collect())) == sorted(map(str, found))
 
 
+def test_no_slice_of_keys_is_crowded_whatever_the_quality(spark, monkeypatch):
+    # Nine symbols in a hundred characters make a quality weight of 0.1.
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "repeat('#', 9) || repeat('a', 91) AS text", "'a' AS source")
+    tables = {}
+
+    def kept(df, name):
+        tables[name] = df.cache()
+        return tables[name]
+
+    monkeypatch.setattr(mixing, "stored", kept)
+    mixing.mix_sources(docs)
+    assert tables["mix-slices"].selectExpr("max(slice_size)").first()[0] < 50
+
+
 def test_language_and_quality_of_held_out_texts(spark):
     random.seed(5)
     stock = {"en": "the and with thing other".split(), "de": "der und schön nicht auch".split()}
