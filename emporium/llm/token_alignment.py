@@ -35,8 +35,9 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 #: Bytes of text whose documents share bitmaps.
 BLOCK_BYTES = 4 << 20
-#: Pieces encoded at once, as encodings are large objects.
-ENCODED_PIECES = 1 << 14
+#: Longest piece, in characters, for the faster of two encoders with equal results; its pattern fails on long white space.
+SHORT_PIECE = 1000
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Place of a word of 64 documents within a plane; planes follow each other at this distance.
 PLANE_WORDS = 1 << 16
 
@@ -77,6 +78,7 @@ class _Tokenizers:
         # One thread per task: Spark has given the other cores to other tasks.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.byte_level = Tokenizer.from_buffer(byte_model)
@@ -86,9 +88,14 @@ class _Tokenizers:
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [byte for byte in range(256) if byte not in set(shown)]
         table = {byte: byte for byte in shown} | {0x100 + i: byte for i, byte in enumerate(hidden)}
+        vocabulary = json.loads(byte_model)["model"]["vocab"]
         first = [b""] * self.byte_level.get_vocab_size()
-        for entry, token in json.loads(byte_model)["model"]["vocab"].items():
+        for entry, token in vocabulary.items():
             first[token] = entry.translate(table).encode("latin-1")
+        # Ids grow in the order in which entries merge, so they are ranks too. Special entries are plain text here.
+        special = {token for token, added in self.byte_level.get_added_tokens_decoder().items() if added.special}
+        ranks = {first[token]: token for token in vocabulary.values() if token not in special}
+        self.ranked = Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         second = [
             bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
@@ -100,10 +107,12 @@ class _Tokenizers:
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Token ids of each text, which begins with a space; the second tokenizer adds its own."""
-        first: list[list[int]] = []
-        for start in range(0, len(texts), ENCODED_PIECES):
-            encoded = self.byte_level.encode_batch_fast(texts[start : start + ENCODED_PIECES], add_special_tokens=False)
-            first += [found.ids for found in encoded]
+        first = [
+            self.ranked.encode_ordinary(text)
+            if len(text) <= SHORT_PIECE
+            else self.byte_level.encode(text, add_special_tokens=False).ids
+            for text in texts
+        ]
         return first, self.pieces.encode([text[1:] for text in texts], num_threads=1)
 
 

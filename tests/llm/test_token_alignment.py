@@ -67,7 +67,7 @@ def test_alignment_matches_whole_texts_compared(spark, tmp_path, tokenizers, mon
     units += ["<|endoftext|>", "<s>", "</s>", "#$%", "▁", "\x00", "\x1c", "\u0085", "ﬁ", "x" * 40, "</", "."]
     texts = ["".join(random.choices(units, k=random.randint(1, 25))) for _ in range(300)]
     texts += [" ".join(random.choices(units[:3] + units[9:16], k=40)) for _ in range(200)]
-    texts += [None, "", " ", "\n", "a b", "a b", "word " * 3000]
+    texts += [None, "", " ", "\n", "a b", "a b", "word " * 3000, "a" + " " * 3000 + "b", "\n" * 2500, "é" * 2000]
     docs = spark.createDataFrame([(i if i % 50 else None, text, 1) for i, text in enumerate(texts)], "doc_id long, text string, a int")
     docs.repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
 
