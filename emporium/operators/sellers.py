@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.expressions import days, days_sql
+from emporium.functions.expressions import MONEY, days, days_sql
 from emporium.operators.bridge_measures import review_shares, volume
 from emporium.operators.matching import MATCHING_TABLE_SQL, delivered_orders, matching_table
 from emporium.operators.orders import ORDER_REVIEW_SCORE_SQL, order_review_score
+from emporium.operators.running import running_totals
+from emporium.plans.storage import written
 from emporium.sources.catalog import Catalog
 
 SELLER_PLACE = ["seller_id", "seller_city", "seller_state"]
@@ -128,6 +130,42 @@ def seller_training_signed(cat: Catalog, bridge: DataFrame | None = None) -> Dat
     )
 
 
+def seller_removal_curve(cat: Catalog, bridge: DataFrame | None = None) -> DataFrame:
+    """Rating and sales that are left as the worst-rated sellers are removed one after another.
+
+    One row per removed seller, lowest mean score first and ties by id. What is
+    left includes sellers without any score, who are never removed. Reviews and
+    items are summed per order, then per seller, before sellers are put in order.
+    """
+    bridge = bridge if bridge is not None else matching_table(cat)
+    pairs = bridge.select("order_id", "seller_id").distinct()
+    scores = cat["order_reviews"].groupBy("order_id").agg(
+        F.sum("review_score").alias("_score"), F.count("review_score").alias("_scores")
+    )
+    prices = cat["order_items"].groupBy("order_id", "seller_id").agg(F.sum(F.col("price").cast(MONEY)).alias("_price"))
+    sold = pairs.join(scores, "order_id", "left").join(prices, ["order_id", "seller_id"])
+    sellers = written(
+        sold.groupBy("seller_id").agg(
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("_score", "_scores", "_price")]
+        ),
+        "seller-sales",
+    )
+    everything = sellers.agg(*[F.sum(name).alias(f"{name}_all") for name in ("_score", "_scores", "_price")])
+    rated = sellers.where("_scores > 0").withColumns(
+        {"avg_review_score": F.col("_score") / F.col("_scores"), "_one": F.lit(1).cast("long")}
+    )
+    removed = running_totals(rated, ["avg_review_score", "seller_id"], ["_one", "_score", "_scores", "_price"])
+    # ``everything`` is one row.
+    score, scores, price = (F.col(f"{n}_all") - F.col(f"{n}_until") for n in ("_score", "_scores", "_price"))
+    return removed.join(F.broadcast(everything)).select(
+        F.col("_one_until").alias("n_removed"),
+        "seller_id",
+        "avg_review_score",
+        F.try_divide(score, scores).alias("review_score_left"),
+        price.cast("double").alias("price_left"),
+    )
+
+
 # The same results as DuckDB SQL over the tables (as views of their names); tests
 # compare each query with its statement.
 
@@ -200,3 +238,27 @@ JOIN ({SELLER_DELAY_SIGNED_SQL}) d ON d.seller_id = f.seller_id
 JOIN ({SELLER_REVIEW_SCORE_SQL}) r ON r.seller_id = f.seller_id
 JOIN ({SELLER_QUANTITY_SQL}) q ON q.seller_id = f.seller_id
 """
+
+SELLER_REMOVAL_CURVE_SQL = f"""
+WITH pairs AS (SELECT DISTINCT order_id, seller_id FROM ({MATCHING_TABLE_SQL}) m),
+reviews AS (SELECT order_id, sum(review_score) AS score, count(review_score) AS scores FROM order_reviews GROUP BY order_id),
+prices AS (SELECT order_id, seller_id, sum(CAST(price AS DECIMAL(18, 2))) AS price FROM order_items GROUP BY order_id, seller_id),
+s AS (
+  SELECT p.seller_id, coalesce(sum(r.score), 0) AS score, coalesce(sum(r.scores), 0) AS scores, sum(i.price) AS price
+  FROM pairs p
+  LEFT JOIN reviews r ON r.order_id = p.order_id
+  JOIN prices i ON i.order_id = p.order_id AND i.seller_id = p.seller_id
+  GROUP BY p.seller_id
+),
+ranked AS (
+  SELECT *, row_number() OVER w AS n_removed, sum(score) OVER w AS gone_score, sum(scores) OVER w AS gone_scores,
+    sum(price) OVER w AS gone_price
+  FROM s WHERE scores > 0
+  WINDOW w AS (ORDER BY score / scores, seller_id COLLATE "binary" ROWS UNBOUNDED PRECEDING)
+),
+total AS (SELECT sum(score) AS score, sum(scores) AS scores, sum(price) AS price FROM s)
+SELECT n_removed, seller_id, r.score / r.scores AS avg_review_score,
+  (t.score - gone_score) / nullif(t.scores - gone_scores, 0) AS review_score_left,
+  CAST(t.price - gone_price AS DOUBLE) AS price_left
+FROM ranked r, total t
+"""

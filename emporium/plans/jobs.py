@@ -126,6 +126,10 @@ def seller_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_and_read(spark, sellers.seller_training_data(_cat(spark, tables_dir)), "seller_features")
 
 
+def seller_removal_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sellers.seller_removal_curve(_cat(spark, tables_dir))
+
+
 def seller_features_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sellers.seller_features_complete(_cat(spark, tables_dir))
 

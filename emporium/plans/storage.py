@@ -66,6 +66,17 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return _join(checkpoint_root(spark), "emporium", job, _version())
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new scratch folder and return the written table.
+
+    This cuts the lineage, fixes what a rerun could draw differently, and lets
+    joins know the table's size.
+    """
+    path = scratch_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
