@@ -5,11 +5,10 @@ column with ``inline``; the row-level duplicate count is a second aggregate
 over ``distinct()``. Numeric means int, bigint or double; timestamps are not
 numeric here.
 
-The exact profile counts distinct values and interpolates quartiles exactly.
-Spark's exact ``percentile`` keeps a map of the column's distinct values,
-which is fine for scores, sizes and prices but not for unbounded continuous
-columns on very large tables; ``approximate=True`` swaps in HyperLogLog
-distinct counts and quantile sketches of fixed size.
+The exact profile counts distinct values and interpolates quartiles exactly:
+different values are counted, dealt out by ranges and found by their running
+counts, so no task holds a column's values. ``approximate=True`` swaps in
+HyperLogLog distinct counts and quantile sketches of fixed size.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from emporium.operators.matching import MATCHING_TABLE_ALL_SELLERS_SQL, MATCHING_TABLE_SQL
+from emporium.operators.running import quantiles
+from emporium.plans.storage import written
 from emporium.sources.schemas import SCHEMAS
 
 NUMERIC_TYPES = (IntegerType, LongType, DoubleType)
@@ -44,8 +45,30 @@ def _q(name: str) -> F.Column:
     return F.col(f"`{name}`")
 
 
+def _quartiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name``, ``column_name`` and exact ``quantiles`` (q1, median, q3) of all numeric columns with values."""
+    parts = []
+    for table_name, df in tables.items():
+        structs = [
+            F.struct(F.lit(name).alias("column_name"), _q(name).cast("double").alias("value"))
+            for name in _numeric_columns(df)
+        ]
+        if structs:
+            parts.append(df.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*structs))))
+    keys = ["table_name", "column_name"]
+    if not parts:
+        spark = next(iter(tables.values())).sparkSession
+        return spark.createDataFrame([], "table_name string, column_name string, quantiles array<double>")
+    values = _union_all(parts).where("value IS NOT NULL")
+    counts = written(values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n")), "value-counts")
+    return quantiles(counts, keys, (0.25, 0.5, 0.75))
+
+
 def table_profile_of(df: DataFrame, table_name: str, approximate: bool = False) -> DataFrame:
-    """One row per column of ``df`` with counts and, for numeric columns, summary statistics."""
+    """One row per column of ``df`` with counts and, for numeric columns, summary statistics.
+
+    The exact profile leaves ``quantiles`` to ``table_profile``, which finds those of all tables together.
+    """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     distincts = []
@@ -56,17 +79,15 @@ def table_profile_of(df: DataFrame, table_name: str, approximate: bool = False)
             distincts.append(F.count_distinct(c).alias(f"_dist{i}"))
         if _is_numeric(f.dataType):
             v = c.cast("double")
-            probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
             if approximate:
+                probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
                 quart = F.percentile_approx(v, probs, APPROX_QUANTILE_ACCURACY).cast("array<double>")
-            else:
-                quart = F.percentile(v, probs)
+                aggs.append(quart.alias(f"_quart{i}"))
             aggs += [
                 F.min(v).alias(f"_min{i}"),
                 F.max(v).alias(f"_max{i}"),
                 F.avg(v).alias(f"_mean{i}"),
                 F.stddev_samp(v).alias(f"_sd{i}"),
-                quart.alias(f"_quart{i}"),
                 F.count_if(v == 0).alias(f"_zero{i}"),
             ]
     wide = df.agg(*aggs).withColumn("table_name", F.lit(table_name))
@@ -91,9 +112,7 @@ def table_profile_of(df: DataFrame, table_name: str, approximate: bool = False)
                 (F.col(f"_max{i}") if numeric else null_d).alias("max_value"),
                 (F.col(f"_mean{i}") if numeric else null_d).alias("mean"),
                 (F.col(f"_sd{i}") if numeric else null_d).alias("stddev"),
-                (F.col(f"_quart{i}")[0] if numeric else null_d).alias("q1"),
-                (F.col(f"_quart{i}")[1] if numeric else null_d).alias("median"),
-                (F.col(f"_quart{i}")[2] if numeric else null_d).alias("q3"),
+                (F.col(f"_quart{i}") if numeric and approximate else F.lit(None).cast("array<double>")).alias("quantiles"),
                 (F.col(f"_zero{i}").cast("bigint") if numeric else F.lit(None).cast("bigint")).alias("n_zeros"),
             )
         )
@@ -115,9 +134,7 @@ def table_profile_of(df: DataFrame, table_name: str, approximate: bool = False)
         "max_value",
         "mean",
         "stddev",
-        "q1",
-        "median",
-        "q3",
+        "quantiles",
         "n_zeros",
     )
 
@@ -149,7 +166,12 @@ def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 def table_profile(tables: Mapping[str, DataFrame], approximate: bool = False) -> DataFrame:
     """Profiles of the given tables, stacked."""
-    return _union_all([table_profile_of(df, name, approximate) for name, df in tables.items()])
+    profile = _union_all([table_profile_of(df, name, approximate) for name, df in tables.items()])
+    if not approximate:
+        profile = profile.drop("quantiles").join(_quartiles(tables), ["table_name", "column_name"], "left")
+    quartiles = [F.get("quantiles", F.lit(i)).alias(name) for i, name in enumerate(("q1", "median", "q3"))]
+    columns = [name for name in profile.columns if name not in ("quantiles", "n_zeros")]
+    return profile.select(*columns, *quartiles, "n_zeros")
 
 
 def profile_correlations_of(df: DataFrame, table_name: str) -> DataFrame | None:

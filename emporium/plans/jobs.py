@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import baskets, customers, delivery, geo, matching, metrics, orders, products, profiling
+from emporium.operators import baskets, customers, delivery, geo, links, matching, metrics, orders, products, profiling
 from emporium.operators import references, reviews, sellers, stats
 from emporium.models import features as model_features
 from emporium.models import search, wait
@@ -287,6 +287,17 @@ def profile_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.profile_correlations(_profiled(_cat(spark, tables_dir)))
 
 
+def column_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of number columns and association of text columns in the profiled tables."""
+    cat = _cat(spark, tables_dir)
+    return links.column_links({name: cat[name] for name in profiling.PROFILED_TABLES})
+
+
+def reference_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the nine tables refer to which others."""
+    return links.reference_discovery(_cat(spark, tables_dir))
+
+
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.missing_values(dict(_cat(spark, tables_dir)))
 
