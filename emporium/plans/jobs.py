@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators import baskets, customers, delivery, geo, links, matching, metrics, orders, products, profiling
 from emporium.operators import references, reviews, sellers, stats
 from emporium.models import features as model_features
-from emporium.models import search, wait
+from emporium.models import promise, search, wait
 from emporium.plans import feature_tables, storage
 from emporium.sources.catalog import Catalog
 
@@ -373,6 +373,13 @@ def wait_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_error(spark, scored, "wait_random_forest")
 
 
+def delivery_promise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promise held-out orders a number of days; writes the promises and, as ``delivery_promise_shares``, how many hold."""
+    promised = _write_and_read(spark, promise.delivery_promise(_cat(spark, tables_dir)), "delivery_promises")
+    storage.write_snapshot(promise.in_time_shares(promised), storage.tables_root(spark), "delivery_promise_shares")
+    return promised
+
+
 def regression_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wait.regression_mse(_order_features(spark, tables_dir))
 
