@@ -28,6 +28,7 @@ from emporium.models.features import (
     with_vector,
 )
 from emporium.models.huber import HuberBoostingParams, fit_huber_boosting
+from emporium.models.trees import without_small_splits
 from emporium.operators.orders import ORDER_TRAINING_DATA_SQL
 
 TREE_TEST_SHARE = 0.30
@@ -38,6 +39,8 @@ MAX_TREE_DEPTH = 30
 # pass over the data split more nodes, and cached node ids spare shipping the
 # trees to every task on every pass; neither changes the fitted model.
 FOREST_MEMORY_MB = 1024
+# Rows that a node of the wait-time forest needs to be split.
+LEAST_SPLIT = 15
 
 
 def decision_tree() -> DecisionTreeRegressor:
@@ -52,7 +55,10 @@ def decision_tree() -> DecisionTreeRegressor:
 
 
 def wait_forest() -> RandomForestRegressor:
-    """100 bootstrapped trees, 2 of the 12 features tried per split, at least 4 rows per leaf."""
+    """100 bootstrapped trees, 2 of the 12 features tried per split, at least 4 rows per leaf.
+
+    The fitted forest is to go through ``without_small_splits`` with ``LEAST_SPLIT``.
+    """
     return RandomForestRegressor(
         featuresCol="features_vec",
         labelCol="label",
@@ -89,9 +95,11 @@ def split_features(training: DataFrame, features: Sequence[str], test_share: flo
     return with_vector(train_test_split(feature_matrix(training, features), test_share, seed))
 
 
-def _fit_predict(estimator, split: DataFrame) -> tuple[DataFrame, object]:
+def _fit_predict(estimator, split: DataFrame, least_split: int | None = None) -> tuple[DataFrame, object]:
     split = split.persist()
     model = estimator.fit(split.filter(~F.col("is_test")))
+    if least_split is not None:
+        model = without_small_splits(model, least_split)
     scored = model.transform(split.filter(F.col("is_test")))
     return scored.select("order_id", F.col("label").alias("wait_time"), "prediction"), model
 
@@ -122,7 +130,7 @@ def wait_huber_boosting(
 def wait_random_forest(training_parcel: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Forest on the twelve order and parcel features; one row per test row."""
     features = (*ORDER_FEATURES, *PARCEL_FEATURES)
-    scored, _ = _fit_predict(wait_forest(), split_features(training_parcel, features, TREE_TEST_SHARE, seed))
+    scored, _ = _fit_predict(wait_forest(), split_features(training_parcel, features, TREE_TEST_SHARE, seed), LEAST_SPLIT)
     return scored
 
 
@@ -169,7 +177,7 @@ def wait_model_comparison(training: DataFrame, training_parcel: DataFrame, seed:
     fcounts = forest_split.groupBy("is_test").count().collect()
     f_test = sum(r["count"] for r in fcounts if r["is_test"])
     f_train = sum(r["count"] for r in fcounts if not r["is_test"])
-    forest_scored, _ = _fit_predict(wait_forest(), forest_split)
+    forest_scored, _ = _fit_predict(wait_forest(), forest_split, LEAST_SPLIT)
     rows.append(("random_forest", f_train, f_test, _mse(forest_scored)))
 
     mean_label = tree_split.filter(~F.col("is_test")).agg(F.avg("label")).first()[0]
