@@ -96,7 +96,8 @@ def geo_item_distance(cat: Catalog) -> DataFrame:
     holding any NULL dropped. The plan pairs each id with its located rows
     first, on the small party tables: a seller listed k times becomes k * k
     rows there, before the join with the item fact table, and incomplete
-    parties are filtered out before any fact row is shuffled.
+    parties are filtered out before any fact row is shuffled. Shopper ids are
+    unique, so a shopper's located row is its bridge row too.
     """
     fp = geo_first_point(cat["geo_points"])
     seller_geo = _complete(
@@ -123,22 +124,15 @@ def geo_item_distance(cat: Catalog) -> DataFrame:
         ],
     ).select(
         "customer_id",
+        "customer_unique_id",
         F.col("geolocation_lat").alias("customer_lat"),
         F.col("geolocation_lng").alias("customer_lng"),
     )
-    # The bridge's person id comes from its own left join with shoppers.
-    shopper_pairs = (
-        cat["shoppers"]
-        .select("customer_id", "customer_unique_id")
-        .filter(F.col("customer_unique_id").isNotNull())
-        .join(shopper_geo, "customer_id")
-    )
-
     orders = delivered_orders(cat["shop_orders"]).select("order_id", "customer_id")
     items = cat["order_items"].select("order_id", "product_id", "seller_id")
     products = cat["products"].select("product_id")
     return (
-        orders.join(shopper_pairs, "customer_id")
+        orders.join(shopper_geo, "customer_id")
         .join(items, "order_id")
         .join(products, "product_id")
         .join(seller_pairs, "seller_id")

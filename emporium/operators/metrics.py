@@ -151,13 +151,15 @@ def monthly_revenue(cat: Catalog) -> DataFrame:
 def revenue_pivot(cat: Catalog) -> DataFrame:
     """One row per calendar month (1-12), one column per delivery year; absent cells are NULL.
 
-    The year columns are the distinct delivery years, found by Spark in a
-    small aggregate before the pivot.
+    The year columns are the distinct delivery years. They are collected from
+    the delivered orders alone, so payments are joined once.
     """
-    revenue = monthly_revenue(cat)
+    year = F.year("order_delivered_customer_date").alias("year")
+    years = delivered_orders(cat["shop_orders"]).select(year).where("year IS NOT NULL").distinct().collect()
     return (
-        revenue.groupBy("month_delivery")
-        .pivot("year_delivery")
+        monthly_revenue(cat)
+        .groupBy("month_delivery")
+        .pivot("year_delivery", sorted(row.year for row in years))
         .agg(F.first("payment_value"))
         .orderBy("month_delivery")
     )
@@ -222,30 +224,38 @@ def monthly_orders_purchased(cat: Catalog) -> DataFrame:
 def monthly_metrics_report(cat: Catalog) -> DataFrame:
     """Order-payment rows, revenue, mean review score and purchases per month.
 
-    One calendar spans the months of all four measures; each measure is
-    joined to it and filled as its own series is (0, 0, NULL, 0).
+    One calendar spans the months of all four measures; a measure without rows in
+    a month is filled as its own series is (0, 0, NULL, 0). Measures are stacked,
+    and the calendar looks its months up among them, so each is computed once.
     """
-    delivery = _delivery_month_stats(cat)
-    review = _review_month_stats(cat)
-    purchase = _purchase_month_stats(cat)
+    missing = {"n": "bigint", "payment_value": "double", "review_score": "double", "purchased": "bigint"}
+
+    def stacked(stats: DataFrame) -> DataFrame:
+        columns = [F.col(c) if c in stats.columns else F.lit(None).cast(t).alias(c) for c, t in missing.items()]
+        return stats.where("month_end IS NOT NULL").select("month_end", *columns)
+
     months = (
-        delivery.select("month_end")
-        .unionByName(review.select("month_end"))
-        .unionByName(purchase.select("month_end"))
-        .filter(F.col("month_end").isNotNull())
+        stacked(_delivery_month_stats(cat))
+        .unionByName(stacked(_review_month_stats(cat)))
+        .unionByName(stacked(_purchase_month_stats(cat).withColumnRenamed("n", "purchased")))
+        .groupBy("month_end")
+        .agg(*[F.max(c).alias(c) for c in missing])
     )
-    return (
-        month_calendar(months)
-        .join(delivery, "month_end", "left")
-        .join(review, "month_end", "left")
-        .join(purchase.withColumnRenamed("n", "_purchased"), "month_end", "left")
-        .select(
-            "month_end",
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("n_order_rows"),
-            F.coalesce("payment_value", F.lit(0.0)).alias("revenue"),
-            F.col("review_score").alias("avg_review_score"),
-            F.coalesce("_purchased", F.lit(0)).cast("bigint").alias("n_orders_purchased"),
-        )
+    # One row holds all months with data: no more than a calendar.
+    known = months.agg(
+        F.min("month_end").alias("_first"),
+        F.max("month_end").alias("_last"),
+        F.map_from_entries(F.collect_list(F.struct("month_end", F.struct(*missing)))).alias("_known"),
+    )
+    calendar = F.sequence(F.trunc("_first", "month"), F.trunc("_last", "month"), F.expr("INTERVAL 1 MONTH"))
+    found = known.where("_first IS NOT NULL").select("_known", F.explode(calendar).alias("_start"))
+    found = found.select(F.last_day("_start").alias("month_end"), F.try_element_at("_known", F.last_day("_start")).alias("_m"))
+    return found.select(
+        "month_end",
+        F.coalesce("_m.n", F.lit(0)).cast("bigint").alias("n_order_rows"),
+        F.coalesce("_m.payment_value", F.lit(0.0)).alias("revenue"),
+        F.col("_m.review_score").alias("avg_review_score"),
+        F.coalesce("_m.purchased", F.lit(0)).cast("bigint").alias("n_orders_purchased"),
     )
 
 
