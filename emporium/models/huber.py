@@ -13,9 +13,11 @@ It follows Friedman's M-TreeBoost ("Greedy Function Approximation", 2001):
    deviation from that median, then add the leaf value times the learning
    rate to every row's running prediction.
 
-Every step is a distributed job (quantile sketches, the tree fit, two
-per-leaf aggregates); only per-leaf values, at most 2^depth numbers per
-round, come back to the driver. The running predictions are checkpointed to
+A round is the tree fit and one aggregate: a sketch of each leaf's residuals,
+read at ``LEVELS`` even steps. Those values, at most 2^depth times ``LEVELS``
+numbers, come back to the driver, which takes the leaf's median, its mean clipped
+deviation and the next round's delta from them; each has a rank error of at most
+half a step. The running predictions are checkpointed to
 the shared checkpoint folder every few rounds so the lineage stays short and
 a lost executor recomputes only since the last checkpoint.
 """
@@ -24,12 +26,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUANTILE_ACCURACY = 10_000
+#: Even steps at which a distribution is read; an odd number, so that the middle one is the median.
+LEVELS = 401
 ROWS_PER_PARTITION = 200_000
 
 
@@ -76,11 +81,17 @@ class HuberBoostingModel:
 
 
 def _lookup(values: dict[int, float], leaf: Column) -> Column:
-    keys = sorted(values)
-    mapping = F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(float(values[k])) for k in keys])
-    )
-    return F.coalesce(F.element_at(mapping, leaf), F.lit(0.0))
+    # One parsed expression: hundreds of literal columns would take longer to build than to use.
+    entries = ", ".join(f"{key}, double('{value!r}')" for key, value in values.items())
+    return F.coalesce(F.element_at(F.expr(f"map({entries})"), leaf), F.lit(0.0))
+
+
+def _delta(residuals: np.ndarray, weights: np.ndarray, alpha: float) -> float:
+    """The ``alpha`` quantile of the weighted absolute residuals."""
+    sizes = np.abs(residuals)
+    order = np.argsort(sizes)
+    reached = np.cumsum(weights[order])
+    return float(sizes[order][np.searchsorted(reached, alpha * reached[-1])])
 
 
 def _drawn(seed: int, share: float) -> Column:
@@ -103,17 +114,17 @@ def fit_huber_boosting(
     # per-task overhead many times over on small inputs.
     n_rows = data.count()
     data = data.repartition(max(1, -(-n_rows // ROWS_PER_PARTITION))).checkpoint(eager=True)
-    init = data.agg(F.percentile_approx("_y", 0.5, QUANTILE_ACCURACY).alias("m")).first()["m"]
-    model = HuberBoostingModel(init=float(init), learning_rate=p.learning_rate, checkpoint_interval=p.checkpoint_interval)
-    state = data.withColumn("_f", F.lit(float(init)))
+    levels = F.lit([(i + 0.5) / LEVELS for i in range(LEVELS)])
+    labels = np.array(data.agg(F.percentile_approx("_y", levels, QUANTILE_ACCURACY)).first()[0])
+    init = float(labels[LEVELS // 2])
+    delta = _delta(labels - init, np.ones(LEVELS), p.alpha)
+    model = HuberBoostingModel(init=init, learning_rate=p.learning_rate, checkpoint_interval=p.checkpoint_interval)
+    state = data.withColumn("_f", F.lit(init))
     residual = F.col("_y") - F.col("_f")
+    leaf = vector_to_array(F.col("_leafvec"))[0].cast("int").alias("_leaf")
     before = None
     for m in range(p.n_trees):
-        delta = state.agg(F.percentile_approx(F.abs(residual), p.alpha, QUANTILE_ACCURACY).alias("d")).first()["d"]
-        delta = float(delta)
-        if before is not None:
-            before.unpersist()  # the pass above has filled this round's state
-        clipped = F.when(residual > delta, F.lit(delta)).when(residual < -delta, F.lit(-delta)).otherwise(residual)
+        clipped = F.greatest(F.lit(-delta), F.least(F.lit(delta), residual))
         in_bag = state.filter(_drawn(p.seed + m, p.subsample)).withColumn("_g", clipped)
         forest = RandomForestRegressor(
             featuresCol="_x",
@@ -128,20 +139,18 @@ def fit_huber_boosting(
             seed=p.seed + m,
         )
         tree = forest.fit(in_bag)
+        if before is not None:
+            before.unpersist()  # the fit has filled this round's state
         tree.setPredictionCol("").setLeafCol("_leafvec")
-        leaves = (
-            tree.transform(in_bag)
-            .select(vector_to_array(F.col("_leafvec"))[0].cast("int").alias("_leaf"), residual.alias("_r"))
-        )
-        medians = {
-            int(r["_leaf"]): float(r["_med"])
-            for r in leaves.groupBy("_leaf").agg(F.percentile_approx("_r", 0.5, QUANTILE_ACCURACY).alias("_med")).collect()
-        }
-        dev = F.col("_r") - _lookup(medians, F.col("_leaf"))
-        adjust = leaves.groupBy("_leaf").agg(F.avg(F.signum(dev) * F.least(F.abs(dev), F.lit(delta))).alias("_adj"))
-        values = {int(r["_leaf"]): medians[int(r["_leaf"])] + float(r["_adj"]) for r in adjust.collect()}
+        sketch = F.percentile_approx(residual, levels, QUANTILE_ACCURACY)
+        leaves = tree.transform(in_bag).groupBy(leaf).agg(F.count(F.lit(1)), sketch).collect()
+        residuals = np.array([row[2] for row in leaves])
+        medians = residuals[:, LEVELS // 2, None]
+        values = medians[:, 0] + np.clip(residuals - medians, -delta, delta).mean(axis=1)
         model.trees.append(tree)
-        model.leaf_values.append(values)
+        model.leaf_values.append({row[0]: float(value) for row, value in zip(leaves, values)})
+        weights = np.repeat([row[1] for row in leaves], LEVELS)
+        delta = _delta((residuals - p.learning_rate * values[:, None]).reshape(-1), weights, p.alpha)
         before, state = state, model._step(state, m, "_x", "_f").persist()
         if (m + 1) % p.checkpoint_interval == 0:
             before.unpersist()
