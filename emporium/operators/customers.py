@@ -11,7 +11,7 @@ from emporium.operators.orders import order_price_freight, order_review_score, o
 from emporium.sources.catalog import Catalog
 
 
-def _orders_of_persons(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+def orders_of_persons(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Order rows with the person who bought; orders of unknown shoppers drop out."""
     persons = shoppers.select("customer_id", "customer_unique_id").distinct()
     return orders.select("order_id", "customer_id", "order_purchase_timestamp").join(persons, "customer_id")
@@ -26,7 +26,7 @@ def customer_training_data(cat: Catalog) -> DataFrame:
     any value are NULL.
     """
     orders = (
-        _orders_of_persons(delivered_orders(cat["shop_orders"]), cat["shoppers"])
+        orders_of_persons(delivered_orders(cat["shop_orders"]), cat["shoppers"])
         .groupBy("customer_unique_id", "order_id")
         .agg(F.min("order_purchase_timestamp").alias("_first"), F.max("order_purchase_timestamp").alias("_last"))
     )
@@ -66,7 +66,7 @@ def repeat_buyer_review_gap(cat: Catalog) -> DataFrame:
     any status. Each scored review row counts for its order.
     """
     orders = (
-        _orders_of_persons(cat["shop_orders"], cat["shoppers"])
+        orders_of_persons(cat["shop_orders"], cat["shoppers"])
         .groupBy("order_id")
         .agg(F.min(F.struct("order_purchase_timestamp", "customer_unique_id")).alias("_order"))
         .select("order_id", "_order.*")

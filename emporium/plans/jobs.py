@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import baskets, customers, delivery, geo, links, matching, metrics, orders, products, profiling
-from emporium.operators import references, reviews, sellers, stats
+from emporium.operators import payments, references, reviews, sellers, stats
 from emporium.models import features as model_features
 from emporium.models import promise, search, wait
 from emporium.plans import feature_tables, storage
@@ -419,6 +419,17 @@ def customer_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_and_read(spark, customers.customer_training_data(_cat(spark, tables_dir)), "customer_features")
 
 
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.customer_lifetime_value(_cat(spark, tables_dir))
+
+
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost against payments of every order; orders that don't balance are written as ``unbalanced_orders``."""
+    found = _write_and_read(spark, payments.payment_reconciliation(_cat(spark, tables_dir)), "payment_reconciliation")
+    storage.write_snapshot(found.where("difference != 0"), storage.tables_root(spark), "unbalanced_orders")
+    return found
+
+
 def repeat_buyer_review_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.repeat_buyer_review_gap(_cat(spark, tables_dir))
 
