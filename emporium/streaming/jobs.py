@@ -1,4 +1,4 @@
-"""Structured Streaming versions of the order wait-time table and two monthly metrics.
+"""Structured Streaming: the order wait-time table, two monthly metrics, and alerts of unhappy reviews.
 
 Each job reads a folder of Parquet files as they arrive, with a declared
 schema, and records its progress in a checkpoint folder; restarting with the
@@ -14,7 +14,12 @@ same checkpoint resumes where it stopped, so no row is lost or counted twice.
   Each micro-batch writes the complete current totals as a new committed
   snapshot; a batch replayed after a failure writes the same totals again.
 
-All three use the ``availableNow`` trigger by default: process what has
+* The review alerts join two streams. Both sides are kept in state without a time
+  limit, as items may arrive long after a review or before it. State grows with
+  the orders; on large shops, let Spark keep it in RocksDB
+  (``spark.sql.streaming.stateStore.providerClass``).
+
+All of them use the ``availableNow`` trigger by default: process what has
 arrived, then stop. Scheduling that periodically, or passing another
 trigger, keeps the tables current.
 """
@@ -29,7 +34,7 @@ from emporium.functions.expressions import money_sum
 from emporium.operators.matching import delivered_orders
 from emporium.operators.orders import complete_delivered_orders, with_wait_times
 from emporium.plans import storage
-from emporium.sources.schemas import ORDER_REVIEWS, SHOP_ORDERS
+from emporium.sources.schemas import ORDER_ITEMS, ORDER_REVIEWS, SHOP_ORDERS
 
 
 def _source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -141,3 +146,43 @@ def review_score_monthly_stream(
 def read_totals(spark: SparkSession, output_root: str, name: str) -> DataFrame:
     """The latest committed totals of a monthly stream."""
     return storage.read_snapshot(spark, output_root, name)
+
+
+def unhappy_review_alerts_stream(
+    spark: SparkSession,
+    reviews_dir: str,
+    items_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append one alert per one-star review and seller of its order, once both the review and an item have arrived.
+
+    Repeated reviews and items, in one batch or in different ones, never give a second alert.
+    """
+    reviews = (
+        _source(spark, reviews_dir, ORDER_REVIEWS, max_files_per_trigger)
+        .where("review_score = 1")
+        .select("review_id", "order_id", "review_creation_date", "review_comment_message")
+        .dropDuplicates(["review_id", "order_id"])
+    )
+    sellers = _source(spark, items_dir, ORDER_ITEMS, max_files_per_trigger).select("order_id", "seller_id")
+    alerts = reviews.join(sellers.dropDuplicates(["order_id", "seller_id"]), "order_id").select(
+        "review_id", "order_id", "seller_id", "review_creation_date", "review_comment_message"
+    )
+    writer = (
+        alerts.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", output_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return _trigger(writer, trigger).start()
+
+
+UNHAPPY_REVIEW_ALERTS_SQL = """
+SELECT DISTINCT r.review_id, r.order_id, i.seller_id, r.review_creation_date, r.review_comment_message
+FROM order_reviews r JOIN order_items i ON i.order_id = r.order_id
+WHERE r.review_score = 1
+"""
