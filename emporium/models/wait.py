@@ -54,7 +54,7 @@ def decision_tree() -> DecisionTreeRegressor:
     )
 
 
-def wait_forest() -> RandomForestRegressor:
+def wait_forest(max_depth: int = MAX_TREE_DEPTH, least_leaf: int = 4) -> RandomForestRegressor:
     """100 bootstrapped trees, 2 of the 12 features tried per split, at least 4 rows per leaf.
 
     The fitted forest is to go through ``without_small_splits`` with ``LEAST_SPLIT``.
@@ -65,15 +65,17 @@ def wait_forest() -> RandomForestRegressor:
         numTrees=100,
         bootstrap=True,
         featureSubsetStrategy="2",
-        minInstancesPerNode=4,
-        maxDepth=MAX_TREE_DEPTH,
+        minInstancesPerNode=least_leaf,
+        maxDepth=max_depth,
         maxMemoryInMB=FOREST_MEMORY_MB,
         cacheNodeIds=True,
         seed=DEFAULT_SEED,
     )
 
 
-def table_forest(n_features: int, seed: int | None = None) -> RandomForestRegressor:
+def table_forest(
+    n_features: int, seed: int | None = None, max_depth: int = MAX_TREE_DEPTH, least_leaf: int = 8
+) -> RandomForestRegressor:
     """100 bootstrapped trees, 40% of the features (at least one) per split, 8 rows per leaf."""
     per_split = max(1, int(0.4 * n_features))
     return RandomForestRegressor(
@@ -82,8 +84,8 @@ def table_forest(n_features: int, seed: int | None = None) -> RandomForestRegres
         numTrees=100,
         bootstrap=True,
         featureSubsetStrategy=str(per_split),
-        minInstancesPerNode=8,
-        maxDepth=MAX_TREE_DEPTH,
+        minInstancesPerNode=least_leaf,
+        maxDepth=max_depth,
         maxMemoryInMB=FOREST_MEMORY_MB,
         cacheNodeIds=True,
         seed=seed if seed is not None else DEFAULT_SEED,
@@ -134,15 +136,25 @@ def wait_random_forest(training_parcel: DataFrame, seed: int = DEFAULT_SEED) ->
     return scored
 
 
-def table_random_forest(numeric: DataFrame, target: str = "target", seed: int | None = None) -> DataFrame:
-    """Forest on any numeric table: every other column is a feature; a random 25% is held out."""
+def table_random_forest(
+    numeric: DataFrame,
+    target: str = "target",
+    seed: int | None = None,
+    max_depth: int = MAX_TREE_DEPTH,
+    least_leaf: int = 8,
+) -> DataFrame:
+    """Forest on any numeric table: every other column is a feature; a random 25% is held out.
+
+    The trees are held by Spark's driver and grow with the rows; on large tables,
+    bound them by ``max_depth`` and ``least_leaf``.
+    """
     features = [c for c in numeric.columns if c != target]
     draw_seed = seed if seed is not None else random.randrange(1 << 31)
     assembled = VectorAssembler(inputCols=features, outputCol="features_vec").transform(
         numeric.withColumn("label", F.col(target))
     )
     split = random_row_split(assembled, 0.25, draw_seed).persist()
-    model = table_forest(len(features), seed).fit(split.filter(~F.col("is_test")))
+    model = table_forest(len(features), seed, max_depth, least_leaf).fit(split.filter(~F.col("is_test")))
     return model.transform(split.filter(F.col("is_test"))).select(target, "prediction")
 
 
