@@ -87,7 +87,7 @@ def category_monthly_revenue(cat: Catalog) -> DataFrame:
     items = cat["order_items"].select("order_id", "product_id", "price", "freight_value")
     names = cat["category_names"].select("product_category_name", F.col("product_category_name_english").alias("category"))
     products = cat["products"].select("product_id", "product_category_name").join(
-        F.broadcast(names), "product_category_name"
+        names, "product_category_name"
     )
     rows = items.join(orders, "order_id").join(products, "product_id")
     return rows.groupBy("category", _month_end("order_delivered_customer_date").alias("month_end")).agg(
