@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from emporium.llm.tables import stored
 
 
-def _larger_to_least(links: DataFrame) -> DataFrame:
+# Each node's least neighbour is written before links are joined with it. Read from a table, it is sent to all tasks
+# where it is small; where it is not, the join reads two plain shuffles, and Spark splits a node with very many links.
+
+
+def _larger_to_least(links: DataFrame, name: str) -> DataFrame:
     """Link each node's larger neighbours to its least neighbour (itself included)."""
     both = links.union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+    least = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least")), name)
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
-def _smaller_to_least(links: DataFrame) -> DataFrame:
+def _smaller_to_least(links: DataFrame, name: str) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    least = stored(links.groupBy("a").agg(F.min("b").alias("least")), name)
     moved = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least)
 
@@ -38,6 +42,7 @@ def connected_components(links: DataFrame, name: str) -> DataFrame:
         if found == state or found[0] == 0:
             break
         state = found
-        links = stored(_smaller_to_least(_larger_to_least(links).distinct()).distinct(), name)
+        links = stored(_larger_to_least(links, name).distinct(), name)
+        links = stored(_smaller_to_least(links, name).distinct(), name)
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(links.select("b", "b").distinct())
