@@ -389,15 +389,17 @@ def remove_repeats(docs: DataFrame, gram_stretches: int = GRAM_STRETCHES) -> Dat
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
-        .repartition(count, "key")
-        .groupBy("key")
+        .groupBy("key")  # copies of a text meet within each task first, so a common one isn't sent whole time and again
         .agg(F.count("*").alias("copies"), F.first("text").alias("text"))
+        .repartition(count, "key")
         .write.bucketBy(count, "key")
         .option("compression", "zstd")
         .option("path", scratch_dir(spark, "repeat-texts"))
         .saveAsTable(name)
     )
     texts = spark.table(name)
+    # The plan knows files and buckets by now; the name was only needed to write them, and the files stay.
+    spark.sql(f"DROP TABLE {name}")
     found = stored(
         _stretch_table(texts.where(F.octet_length("text") >= LENGTH), gram_stretches), "repeat-stretches"
     )
