@@ -134,9 +134,11 @@ def _features(tokens: np.ndarray, offsets: np.ndarray, endings: np.ndarray) -> n
 
 
 def _softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    logits = weights.take(features[:, 0], axis=0)
-    for kind in features.T[1:]:
+    logits = weights.take(features[:, 1], axis=0)
+    for kind in features.T[2:]:
         logits += weights.take(kind, axis=0)
+    own = features[:, 0]
+    logits += weights.take(own, axis=0) if own.any() else weights[0]
     # Within these bounds neither a chance nor a sum of chances leaves the range of 32-bit floats.
     np.clip(logits, -80, 80, out=logits)
     np.exp(logits, out=logits)
@@ -148,11 +150,17 @@ def _step(weights: np.ndarray, slopes: np.ndarray, features: np.ndarray, target:
     """One gradient step, each feature at a rate of its own that falls with the slopes it has seen."""
     error = _softmax(weights, features)
     error[np.arange(len(target)), target] -= 1
+    constant = not features[:, 0].any()
+    if constant:  # one row for all tokens: its slopes are plain sums
+        whole = error.sum(axis=0)
+        features = features[:, 1:]
     flat = features.T.ravel()
     used = np.flatnonzero(np.bincount(flat, minlength=FEATURES))
     kinds = features.shape[1]
     sums = [np.bincount(flat, np.tile(e, kinds), FEATURES)[used] for e in error.T.astype(float)]
     slope = np.column_stack(sums).astype(np.float32)
+    if constant:
+        used, slope = np.append(used, 0), np.vstack([slope, whole])
     slopes[used] += (slope**2).mean(axis=1)
     weights[used] -= RATE * slope / np.sqrt(slopes[used] + 1)[:, None]
 
