@@ -9,6 +9,7 @@ from emporium.plans import jobs, storage
 #: Jobs, each with a folder of versions that it writes.
 WRITTEN = {
     "broken_references": "broken_order_items",
+    "customer_training_data": "customer_features",
 }
 
 
