@@ -10,6 +10,7 @@ from emporium.plans import jobs, storage
 WRITTEN = {
     "broken_references": "broken_order_items",
     "customer_training_data": "customer_features",
+    "matching_csv_export": "exports/matching_table",
 }
 
 
