@@ -11,6 +11,7 @@ WRITTEN = {
     "broken_references": "broken_order_items",
     "customer_training_data": "customer_features",
     "matching_csv_export": "exports/matching_table",
+    "feature_tables_build": "seller_features",
 }
 
 
