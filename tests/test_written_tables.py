@@ -12,6 +12,7 @@ WRITTEN = {
     "customer_training_data": "customer_features",
     "matching_csv_export": "exports/matching_table",
     "feature_tables_build": "seller_features",
+    "model_export_score": "models/wait_decision_tree",
 }
 
 
