@@ -13,6 +13,7 @@ WRITTEN = {
     "matching_csv_export": "exports/matching_table",
     "feature_tables_build": "seller_features",
     "model_export_score": "models/wait_decision_tree",
+    "monthly_metrics_report": "monthly_report",
 }
 
 
