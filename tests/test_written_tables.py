@@ -14,6 +14,7 @@ WRITTEN = {
     "feature_tables_build": "seller_features",
     "model_export_score": "models/wait_decision_tree",
     "monthly_metrics_report": "monthly_report",
+    "delivery_promise": "delivery_promise_shares",
 }
 
 
