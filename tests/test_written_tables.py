@@ -15,6 +15,7 @@ WRITTEN = {
     "model_export_score": "models/wait_decision_tree",
     "monthly_metrics_report": "monthly_report",
     "delivery_promise": "delivery_promise_shares",
+    "order_training_data": "order_features",
 }
 
 
