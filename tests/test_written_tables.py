@@ -16,6 +16,7 @@ WRITTEN = {
     "monthly_metrics_report": "monthly_report",
     "delivery_promise": "delivery_promise_shares",
     "order_training_data": "order_features",
+    "payment_reconciliation": "unbalanced_orders",
 }
 
 
