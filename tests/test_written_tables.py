@@ -17,6 +17,7 @@ WRITTEN = {
     "delivery_promise": "delivery_promise_shares",
     "order_training_data": "order_features",
     "payment_reconciliation": "unbalanced_orders",
+    "product_training_data": "product_features",
 }
 
 
