@@ -18,6 +18,7 @@ WRITTEN = {
     "order_training_data": "order_features",
     "payment_reconciliation": "unbalanced_orders",
     "product_training_data": "product_features",
+    "review_training_data": "review_features",
 }
 
 
