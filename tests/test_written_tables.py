@@ -19,6 +19,7 @@ WRITTEN = {
     "payment_reconciliation": "unbalanced_orders",
     "product_training_data": "product_features",
     "review_training_data": "review_features",
+    "seller_training_data": "seller_features",
 }
 
 
