@@ -20,6 +20,7 @@ WRITTEN = {
     "product_training_data": "product_features",
     "review_training_data": "review_features",
     "seller_training_data": "seller_features",
+    "table_profile_approx": "table_profile_approx",
 }
 
 
