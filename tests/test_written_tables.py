@@ -21,6 +21,7 @@ WRITTEN = {
     "review_training_data": "review_features",
     "seller_training_data": "seller_features",
     "table_profile_approx": "table_profile_approx",
+    "table_profile": "table_profile",
 }
 
 
