@@ -22,6 +22,7 @@ WRITTEN = {
     "seller_training_data": "seller_features",
     "table_profile_approx": "table_profile_approx",
     "table_profile": "table_profile",
+    "wait_decision_tree": "wait_decision_tree_error",
 }
 
 
