@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
+from emporium.models import wait
+from emporium.models.huber import HuberBoostingParams
 from emporium.plans import jobs, storage
 
 #: Jobs, each with a folder of versions that it writes.
@@ -53,3 +57,12 @@ def test_a_cluster_without_either_folder_is_refused(spark, checkpoints):
     spark.conf.unset(storage.CHECKPOINT_CONF)
     with pytest.raises(RuntimeError, match="shared folder"):
         storage.tables_root(spark)
+
+
+def test_boosting_job_writes_beside_the_checkpoints(spark, sf001, checkpoints, monkeypatch):
+    few = partial(wait.wait_huber_boosting, params=HuberBoostingParams(n_trees=2))
+    monkeypatch.setattr(wait, "wait_huber_boosting", few)
+    n_rows = jobs.wait_huber_boosting(spark, sf001).count()
+    root = storage.tables_root(spark)
+    assert root == f"{checkpoints}/emporium/tables"
+    assert storage.read_snapshot(spark, root, "wait_huber_boosting_error").first()["n_rows"] == n_rows > 0
