@@ -27,8 +27,8 @@ from emporium.models.features import (
     train_test_split,
     with_vector,
 )
+from emporium.models.forest import ForestParams, forest_predictions
 from emporium.models.huber import HuberBoostingParams, fit_huber_boosting
-from emporium.models.trees import without_small_splits
 from emporium.operators.orders import ORDER_TRAINING_DATA_SQL
 
 TREE_TEST_SHARE = 0.30
@@ -41,6 +41,10 @@ MAX_TREE_DEPTH = 30
 FOREST_MEMORY_MB = 1024
 # Rows that a node of the wait-time forest needs to be split.
 LEAST_SPLIT = 15
+# 100 bootstrapped trees, 2 of the 12 features tried per split, at least 4 rows per leaf.
+WAIT_FOREST = ForestParams(
+    n_trees=100, features_per_split=2, least_leaf=4, least_split=LEAST_SPLIT, max_depth=MAX_TREE_DEPTH, seed=DEFAULT_SEED
+)
 
 
 def decision_tree() -> DecisionTreeRegressor:
@@ -54,25 +58,6 @@ def decision_tree() -> DecisionTreeRegressor:
     )
 
 
-def wait_forest(max_depth: int = MAX_TREE_DEPTH, least_leaf: int = 4) -> RandomForestRegressor:
-    """100 bootstrapped trees, 2 of the 12 features tried per split, at least 4 rows per leaf.
-
-    The fitted forest is to go through ``without_small_splits`` with ``LEAST_SPLIT``.
-    """
-    return RandomForestRegressor(
-        featuresCol="features_vec",
-        labelCol="label",
-        numTrees=100,
-        bootstrap=True,
-        featureSubsetStrategy="2",
-        minInstancesPerNode=least_leaf,
-        maxDepth=max_depth,
-        maxMemoryInMB=FOREST_MEMORY_MB,
-        cacheNodeIds=True,
-        seed=DEFAULT_SEED,
-    )
-
-
 def table_forest(
     n_features: int, seed: int | None = None, max_depth: int = MAX_TREE_DEPTH, least_leaf: int = 8
 ) -> RandomForestRegressor:
@@ -97,11 +82,9 @@ def split_features(training: DataFrame, features: Sequence[str], test_share: flo
     return with_vector(train_test_split(feature_matrix(training, features), test_share, seed))
 
 
-def _fit_predict(estimator, split: DataFrame, least_split: int | None = None) -> tuple[DataFrame, object]:
+def _fit_predict(estimator, split: DataFrame) -> tuple[DataFrame, object]:
     split = split.persist()
     model = estimator.fit(split.filter(~F.col("is_test")))
-    if least_split is not None:
-        model = without_small_splits(model, least_split)
     scored = model.transform(split.filter(F.col("is_test")))
     return scored.select("order_id", F.col("label").alias("wait_time"), "prediction"), model
 
@@ -132,8 +115,8 @@ def wait_huber_boosting(
 def wait_random_forest(training_parcel: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Forest on the twelve order and parcel features; one row per test row."""
     features = (*ORDER_FEATURES, *PARCEL_FEATURES)
-    scored, _ = _fit_predict(wait_forest(), split_features(training_parcel, features, TREE_TEST_SHARE, seed), LEAST_SPLIT)
-    return scored
+    split = train_test_split(feature_matrix(training_parcel, features), TREE_TEST_SHARE, seed)
+    return forest_predictions(split, WAIT_FOREST).withColumnRenamed("label", "wait_time")
 
 
 def table_random_forest(
@@ -189,7 +172,7 @@ def wait_model_comparison(training: DataFrame, training_parcel: DataFrame, seed:
     fcounts = forest_split.groupBy("is_test").count().collect()
     f_test = sum(r["count"] for r in fcounts if r["is_test"])
     f_train = sum(r["count"] for r in fcounts if not r["is_test"])
-    forest_scored, _ = _fit_predict(wait_forest(), forest_split, LEAST_SPLIT)
+    forest_scored = forest_predictions(forest_split, WAIT_FOREST).withColumnRenamed("label", "wait_time")
     rows.append(("random_forest", f_train, f_test, _mse(forest_scored)))
 
     mean_label = tree_split.filter(~F.col("is_test")).agg(F.avg("label")).first()[0]
