@@ -98,13 +98,13 @@ def _children(keys: np.ndarray) -> np.ndarray:
     return _mixed(np.repeat(keys, 2) + np.tile(np.arange(2, dtype=np.uint64), len(keys)))
 
 
-def _tried(keys: np.ndarray, width: int, count: int) -> np.ndarray:
+def tried_features(keys: np.ndarray, width: int, count: int) -> np.ndarray:
     """``count`` different features for each node."""
     draws = _mixed(keys[:, None] ^ _mixed(np.arange(width, dtype=np.uint64)))
     return np.argsort(draws, axis=1)[:, :count]
 
 
-def _sums(codes, rows, at, tried, weights, labels) -> tuple[np.ndarray, np.ndarray]:
+def bin_sums(codes, rows, at, tried, weights, labels) -> tuple[np.ndarray, np.ndarray]:
     """Weights and weighted labels of ``rows`` by node (``at``), tried feature and bin."""
     shape = (len(tried), BINS)
     counts, sums = np.zeros((2, len(tried), tried.shape[1], BINS))
@@ -115,7 +115,7 @@ def _sums(codes, rows, at, tried, weights, labels) -> tuple[np.ndarray, np.ndarr
     return counts, sums
 
 
-def _best(counts, sums, tried, p: ForestParams) -> tuple[np.ndarray, ...]:
+def best_splits(counts, sums, tried, p: ForestParams) -> tuple[np.ndarray, ...]:
     """Each node's best feature (-1: it stays a leaf), the last bin on its left side, mean label and rows on both sides."""
     total, whole = counts[:, 0].sum(1)[:, None, None], sums[:, 0].sum(1)[:, None, None]
     left, part = counts.cumsum(2)[:, :, :-1], sums.cumsum(2)[:, :, :-1]
@@ -138,8 +138,8 @@ def _branch(codes, weights, labels, key, depth: int, p: ForestParams) -> np.ndar
     predicted = np.zeros(len(codes))
     rows, at, keys = np.arange(len(codes)), np.zeros(len(codes), int), np.array([key])
     while len(rows):
-        tried = _tried(keys, codes.shape[1], p.features_per_split)
-        feature, cut, mean, _, _ = _best(*_sums(codes, rows, at, tried, weights[rows], labels[rows]), tried, p)
+        tried = tried_features(keys, codes.shape[1], p.features_per_split)
+        feature, cut, mean, _, _ = best_splits(*bin_sums(codes, rows, at, tried, weights[rows], labels[rows]), tried, p)
         predicted[rows] = mean[at]
         is_split = (feature >= 0) & (depth < p.max_depth)
         goes_on = is_split[at]
@@ -149,10 +149,15 @@ def _branch(codes, weights, labels, key, depth: int, p: ForestParams) -> np.ndar
     return predicted
 
 
+def binned(features: pa.Array, cuts: list[np.ndarray]) -> np.ndarray:
+    """The bin of every feature, one line per row."""
+    values = features.flatten().to_numpy().reshape(len(features), len(cuts))
+    return np.stack([np.searchsorted(cut, values[:, k]) for k, cut in enumerate(cuts)], axis=1).astype(np.uint8)
+
+
 def _read(batch: pa.RecordBatch, cuts: list[np.ndarray], nodes: Nodes, n_trees: int) -> tuple[np.ndarray, ...]:
     """Binned features, how often each tree's sample has each row (never those to be predicted), and nodes reached."""
-    features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-    codes = np.stack([np.searchsorted(cut, features[:, k]) for k, cut in enumerate(cuts)], axis=1).astype(np.uint8)
+    codes = binned(batch["features"], cuts)
     is_test = batch["is_test"].to_numpy(zero_copy_only=False)
     draws = _mixed(batch["draw"].to_numpy().view(np.uint64)[:, None] ^ nodes.key[:n_trees])
     weights = np.searchsorted(DRAWN, draws / 2.0**64, side="right").astype(np.uint8)
@@ -163,7 +168,7 @@ def _summed(cuts, nodes: Nodes, large: np.ndarray, p: ForestParams) -> Callable:
     """Sums of the large nodes, one row per node and task."""
     place = np.full(len(nodes.key), -1)
     place[large] = np.arange(len(large))
-    tried = _tried(nodes.key[large], len(cuts), p.features_per_split)
+    tried = tried_features(nodes.key[large], len(cuts), p.features_per_split)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, sums = np.zeros((2, *tried.shape, BINS))
@@ -171,7 +176,7 @@ def _summed(cuts, nodes: Nodes, large: np.ndarray, p: ForestParams) -> Callable:
             codes, weights, _, at = _read(batch, cuts, nodes, p.n_trees)
             row, tree = np.nonzero((weights > 0) & (place[at] >= 0))
             drawn = weights[row, tree].astype(float)
-            more = _sums(codes, row, place[at[row, tree]], tried, drawn, drawn * batch["label"].to_numpy()[row])
+            more = bin_sums(codes, row, place[at[row, tree]], tried, drawn, drawn * batch["label"].to_numpy()[row])
             counts, sums = counts + more[0], sums + more[1]
         yield pa.RecordBatch.from_pydict(
             {"node": pa.array(large, pa.int32()), "counts": [x.tobytes() for x in counts], "sums": [x.tobytes() for x in sums]}
@@ -185,10 +190,10 @@ def _chosen(nodes: Nodes, width: int, p: ForestParams) -> Callable:
 
     def run(table: pa.Table) -> pa.Table:
         node = table["node"][0].as_py()
-        tried = _tried(nodes.key[node : node + 1], width, p.features_per_split)
+        tried = tried_features(nodes.key[node : node + 1], width, p.features_per_split)
         counts, sums = (sum(np.frombuffer(x) for x in table[c].to_pylist()).reshape(1, -1, BINS) for c in ("counts", "sums"))
         names = ("feature", "cut", "mean", "n_left", "n_right")
-        return pa.table({"node": pa.array([node], pa.int32())} | dict(zip(names, _best(counts, sums, tried, p))))
+        return pa.table({"node": pa.array([node], pa.int32())} | dict(zip(names, best_splits(counts, sums, tried, p))))
 
     return run
 
@@ -251,6 +256,16 @@ def _cuts(values: list[float]) -> np.ndarray:
     return distinct[: BINS - 1]
 
 
+def bin_cuts(train: DataFrame) -> tuple[list[np.ndarray], int]:
+    """Where the bins of each of ``features`` end, and the number of rows."""
+    width, n_rows = train.agg(F.max(F.size("features")), F.count(F.lit(1))).first()
+    if not n_rows:
+        raise ValueError("trees need training rows")
+    levels = F.lit([(i + 0.5) / LEVELS for i in range(LEVELS)])
+    values = [F.percentile_approx(F.col("features")[k], levels, QUANTILE_ACCURACY).alias(f"_{k}") for k in range(width)]
+    return [_cuts(found) for found in train.agg(*values).first()], n_rows
+
+
 def forest_predictions(split: DataFrame, params: ForestParams | None = None) -> DataFrame:
     """``order_id, label, prediction`` of the ``is_test`` rows, by a forest grown on the others.
 
@@ -264,29 +279,19 @@ def forest_predictions(split: DataFrame, params: ForestParams | None = None) ->
         ),
         "forest-rows",
     )
-    train = rows.where("NOT is_test")
-    width, n_rows = train.agg(F.max(F.size("features")), F.count(F.lit(1))).first()
-    if not n_rows:
-        raise ValueError("a forest needs training rows")
-    levels = F.lit([(i + 0.5) / LEVELS for i in range(LEVELS)])
-    cuts = [
-        _cuts(values)
-        for values in train.agg(
-            *[F.percentile_approx(F.col("features")[k], levels, QUANTILE_ACCURACY).alias(f"_{k}") for k in range(width)]
-        ).first()
-    ]
+    cuts, n_rows = bin_cuts(rows.where("NOT is_test"))
 
     read = rows.select("row", "draw", "features", "label", "is_test")
     nodes = Nodes(p, n_rows)
     while len(large := nodes.large(p)):
         sums = read.mapInArrow(_summed(cuts, nodes, large, p), "node int, counts binary, sums binary")
         splits = sums.groupBy("node").applyInArrow(
-            _chosen(nodes, width, p), "node int, feature long, cut long, mean double, n_left double, n_right double"
+            _chosen(nodes, len(cuts), p), "node int, feature long, cut long, mean double, n_left double, n_right double"
         )
         for found in sorted(splits.collect()):
             nodes.split(*found)
 
     dealt = read.mapInArrow(_dealt(cuts, nodes, p), f"node int, part long, {', '.join(f'{name} binary' for name in PACKED)}")
-    by_tree = dealt.groupBy("node", "part").applyInArrow(_predicted(nodes, width, p), "row long, prediction double")
+    by_tree = dealt.groupBy("node", "part").applyInArrow(_predicted(nodes, len(cuts), p), "row long, prediction double")
     predictions = by_tree.groupBy("row").agg(F.avg("prediction").alias("prediction"))
     return rows.where("is_test").join(predictions, "row").select("order_id", "label", "prediction")

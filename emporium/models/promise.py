@@ -10,16 +10,16 @@ it has never seen; promises are the mean of both.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import days
 from emporium.models.features import DEFAULT_SEED, feature_array, split_bucket, train_test_split, with_vector
-from emporium.models.huber import QUANTILE_ACCURACY, HuberBoostingModel
+from emporium.models.forest import QUANTILE_ACCURACY
 from emporium.operators.geo import geo_first_point, located_shoppers
 from emporium.operators.orders import complete_delivered_orders, order_basket, order_distance, order_parcel_dims
 from emporium.operators.orders import with_wait_times
@@ -43,6 +43,37 @@ class QuantileBoostingParams:
     seed: int = DEFAULT_SEED
 
 
+@dataclass
+class QuantileBoostingModel:
+    init: float
+    learning_rate: float
+    trees: list[RandomForestRegressionModel] = field(default_factory=list)
+    leaf_values: list[dict[int, float]] = field(default_factory=list)
+
+    def _step(self, df: DataFrame, k: int, features_col: str, out: str) -> DataFrame:
+        tree = self.trees[k].copy()
+        tree.setFeaturesCol(features_col).setPredictionCol("").setLeafCol("_leafvec")
+        leaf = vector_to_array(F.col("_leafvec"))[0].cast("int")
+        return (
+            tree.transform(df)
+            .withColumn(out, F.col(out) + F.lit(self.learning_rate) * _lookup(self.leaf_values[k], leaf))
+            .drop("_leafvec")
+        )
+
+    def transform(self, df: DataFrame, features_col: str = "features_vec", out: str = "prediction") -> DataFrame:
+        """Adds ``out``: the initial value plus every tree's scaled leaf value."""
+        scored = df.withColumn(out, F.lit(self.init))
+        for k in range(len(self.trees)):
+            scored = self._step(scored, k, features_col, out)
+        return scored
+
+
+def _lookup(values: dict[int, float], leaf: Column) -> Column:
+    # One parsed expression: hundreds of literal columns would take longer to build than to use.
+    entries = ", ".join(f"{key}, double('{value!r}')" for key, value in values.items())
+    return F.coalesce(F.element_at(F.expr(f"map({entries})"), leaf), F.lit(0.0))
+
+
 def purchase_features(cat: Catalog) -> tuple[DataFrame, list[str]]:
     """Each order of ``order_wait_time`` once, with its waits and what was known when it was placed.
 
@@ -76,7 +107,7 @@ def purchase_features(cat: Catalog) -> tuple[DataFrame, list[str]]:
     return joined.select("order_id", "wait_time", "expected_wait_time", *filled), known
 
 
-def fit_quantile_boosting(train: DataFrame, share: float, params: QuantileBoostingParams | None = None) -> HuberBoostingModel:
+def fit_quantile_boosting(train: DataFrame, share: float, params: QuantileBoostingParams | None = None) -> QuantileBoostingModel:
     """Boost trees towards the ``share`` quantile of ``label`` given ``features_vec``.
 
     Only per-leaf values reach the driver, at most 2^depth of them per tree.
@@ -85,7 +116,7 @@ def fit_quantile_boosting(train: DataFrame, share: float, params: QuantileBoosti
     data = train.select(F.col("features_vec").alias("_x"), F.col("label").alias("_y"))
     quantile = F.percentile_approx("_y", share, QUANTILE_ACCURACY)
     init, n_rows = data.agg(quantile, F.count(F.lit(1))).first()
-    model = HuberBoostingModel(init=float(init), learning_rate=p.learning_rate, checkpoint_interval=p.n_trees + 1)
+    model = QuantileBoostingModel(init=float(init), learning_rate=p.learning_rate)
     state = data.withColumn("_f", F.lit(float(init))).persist()
     for k in range(p.n_trees):
         late = state.withColumn("_late", (F.col("_y") > F.col("_f")).cast("double"))
