@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -154,31 +155,40 @@ def regression_mse(training: DataFrame) -> DataFrame:
 
 
 def wait_model_comparison(training: DataFrame, training_parcel: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Test error of the tree, boosting and forest models and of the training mean, on one split."""
-    spark = training.sparkSession
-    rows = []
+    """Test error of the tree, boosting and forest models and of the training mean, on one split.
 
+    The models are fitted side by side: the boosting's many short jobs leave most of a
+    cluster idle.
+    """
     tree_split = split_features(training, ORDER_FEATURES, TREE_TEST_SHARE, seed).persist()
-    counts = tree_split.groupBy("is_test").count().collect()
-    n_test = sum(r["count"] for r in counts if r["is_test"])
-    n_train = sum(r["count"] for r in counts if not r["is_test"])
-    tree_scored, _ = _fit_predict(decision_tree(), tree_split)
-    rows.append(("decision_tree", n_train, n_test, _mse(tree_scored)))
-
-    huber_scored = wait_huber_boosting(training, seed=seed)
-    rows.append(("huber_boosting", n_train, n_test, _mse(huber_scored)))
-
-    forest_split = with_sides(training_parcel, tree_split).persist()
-    fcounts = forest_split.groupBy("is_test").count().collect()
-    f_test = sum(r["count"] for r in fcounts if r["is_test"])
-    f_train = sum(r["count"] for r in fcounts if not r["is_test"])
-    forest_scored = forest_predictions(forest_split, WAIT_FOREST).withColumnRenamed("label", "wait_time")
-    rows.append(("random_forest", f_train, f_test, _mse(forest_scored)))
-
-    mean_label = tree_split.filter(~F.col("is_test")).agg(F.avg("label")).first()[0]
-    baseline = tree_split.filter(F.col("is_test")).agg(F.avg(F.pow(F.col("label") - F.lit(mean_label), 2))).first()[0]
-    rows.append(("train_mean", n_train, n_test, float(baseline)))
-    return spark.createDataFrame(rows, "model_name string, n_train bigint, n_test bigint, mse double")
+    n_train, n_test = _side_counts(tree_split)
+
+    def tree_row() -> tuple:
+        return "decision_tree", n_train, n_test, _mse(_fit_predict(decision_tree(), tree_split)[0])
+
+    def boosting_row() -> tuple:
+        return "huber_boosting", n_train, n_test, _mse(wait_huber_boosting(training, seed=seed))
+
+    def forest_row() -> tuple:
+        forest_split = with_sides(training_parcel, tree_split).persist()
+        scored = forest_predictions(forest_split, WAIT_FOREST).withColumnRenamed("label", "wait_time")
+        return "random_forest", *_side_counts(forest_split), _mse(scored)
+
+    def mean_row() -> tuple:
+        mean_label = tree_split.filter(~F.col("is_test")).agg(F.avg("label")).first()[0]
+        baseline = tree_split.filter(F.col("is_test")).agg(F.avg(F.pow(F.col("label") - F.lit(mean_label), 2))).first()[0]
+        return "train_mean", n_train, n_test, float(baseline)
+
+    models = (tree_row, boosting_row, forest_row, mean_row)
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        rows = list(pool.map(lambda row: row(), models))
+    return training.sparkSession.createDataFrame(rows, "model_name string, n_train bigint, n_test bigint, mse double")
+
+
+def _side_counts(split: DataFrame) -> tuple[int, int]:
+    """Training and test rows."""
+    counts = {r["is_test"]: r["count"] for r in split.groupBy("is_test").count().collect()}
+    return counts.get(False, 0), counts.get(True, 0)
 
 
 def with_sides(training_parcel: DataFrame, split: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import threading
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,3 +156,21 @@ def test_model_jobs_write_their_test_error(spark, sf001):
     squares = [(r["wait_time"] - r["prediction"]) ** 2 for r in scored.collect()]
     assert (error["model_name"], error["n_rows"]) == ("wait_decision_tree", len(squares))
     assert error["mse"] == pytest.approx(sum(squares) / len(squares))
+
+
+def test_compared_models_are_fitted_side_by_side(cat001, training, monkeypatch):
+    both, grow = threading.Barrier(2), wait.forest_predictions
+
+    def boosting(rows, seed):
+        both.wait(timeout=60)
+        return wait.wait_decision_tree(rows, seed)
+
+    def forest(split, params):
+        both.wait(timeout=60)
+        return grow(split, replace(params, n_trees=3))
+
+    monkeypatch.setattr(wait, "wait_huber_boosting", boosting)
+    monkeypatch.setattr(wait, "forest_predictions", forest)
+    board = wait.wait_model_comparison(training, orders.order_training_parcel(cat001, training)).collect()
+    assert [row.model_name for row in board] == ["decision_tree", "huber_boosting", "random_forest", "train_mean"]
+    assert board[0].mse == pytest.approx(board[1].mse) and all(row.n_train > row.n_test > 0 for row in board)
